@@ -1,0 +1,79 @@
+"""Per-key ordered series without one task per key.
+
+A window partitioned by a key alone sends every row of that key to one task,
+which stalls when one key (a ticker with a long daily history) holds a large
+share of the table.  These operators give each row its 0-based position
+within its key, computed from small per-bucket counts, then cut each key's
+series into chunks of ``chunk_rows`` positions.  A sliding frame of ``width``
+rows only needs the ``width - 1`` rows before a chunk, so those are copied
+into it as a halo and the frame is evaluated per (key, chunk) in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+POS = "__pos"
+CHUNK = "__chunk"
+HALO = "__halo"
+_BUCKET = "__bucket"
+_OFFSET = "__offset"
+
+
+def with_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: Column,
+) -> DataFrame:
+    """Add ``__pos``: the row's 0-based rank within its key under ``order``.
+
+    ``order`` must be unique within a key and ``bucket`` must be a
+    monotone, coarse function of it (a month of a date); buckets should hold
+    few rows.  Bucket offsets come from a per-(key, bucket) count table, so no
+    task ever holds a whole key.
+    """
+    keyed = df.withColumn(_BUCKET, bucket)
+    counts = keyed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn(_OFFSET, F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(order)
+    return (
+        keyed.join(offsets, [*keys, _BUCKET])
+        .withColumn(POS, F.col(_OFFSET) + F.row_number().over(within) - 1)
+        .drop(_BUCKET, _OFFSET)
+    )
+
+
+def chunked_with_halo(df: DataFrame, width: int, chunk_rows: int) -> DataFrame:
+    """Assign ``__chunk`` and copy the last ``width - 1`` rows of each chunk
+    into the next one with ``__halo`` true.  Needs ``__pos``."""
+    if chunk_rows < width:
+        raise ValueError("chunk_rows must be at least the frame width")
+    own = df.withColumn(CHUNK, F.floor(F.col(POS) / chunk_rows)).withColumn(HALO, F.lit(False))
+    if width <= 1:
+        return own
+    tail = (
+        own.filter(F.col(POS) % chunk_rows >= chunk_rows - (width - 1))
+        .withColumn(CHUNK, F.col(CHUNK) + 1)
+        .withColumn(HALO, F.lit(True))
+    )
+    return own.unionByName(tail)
+
+
+def sliding_window(keys: Sequence[str], width: int) -> Window:
+    """Frame of this row and the ``width - 1`` rows before it, per chunk."""
+    return Window.partitionBy(*keys, CHUNK).orderBy(POS).rowsBetween(-(width - 1), 0)
+
+
+def previous_window(keys: Sequence[str]) -> Window:
+    """Ordered window per chunk, for ``lag`` over a width-2 halo."""
+    return Window.partitionBy(*keys, CHUNK).orderBy(POS)
+
+
+def drop_halo(df: DataFrame) -> DataFrame:
+    """Keep each row once, in its own chunk."""
+    return df.filter(~F.col(HALO)).drop(POS, CHUNK, HALO)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_KEYS = ("ticker", "date")
@@ -69,27 +69,25 @@ def rows_to_insert(
 def rows_to_insert_by_run(
     source: DataFrame,
     target: DataFrame,
-    run_order: Sequence[Column],
+    run_col: str,
     keys: Sequence[str] = DEFAULT_KEYS,
     null_safe: bool = False,
-    run_col: str = "__run_rank",
 ) -> DataFrame:
     """Rows an insert-only merge adds when the batch's runs are applied one
-    after another in ``run_order``, computed in one pass.
+    after another in the order of ``run_col``, computed in one pass.
 
     A row is added exactly when the target did not hold its key and no
     earlier run carried it: an earlier run would have inserted it.  All rows
     of the first run carrying a key are added (repeats included).  Without
     ``null_safe``, NULL keys never match and are always added; with it, a
-    NULL key behaves like any other value.
+    NULL key behaves like any other value.  The first run per key is a
+    partial aggregate, so a key repeated in many rows is reduced map-side.
     """
-    ranked = source.withColumn(run_col, F.dense_rank().over(Window.orderBy(*run_order)))
-    fresh = rows_to_insert(ranked, target, keys, null_safe=null_safe)
-    has_null = None
-    for k in keys:
-        c = F.col(k).isNull()
-        has_null = c if has_null is None else has_null | c
-    first_run = F.min(run_col).over(Window.partitionBy(*keys))
-    if null_safe:
-        return fresh.filter(F.col(run_col) == first_run)
-    return fresh.filter(has_null | (F.col(run_col) == first_run))
+    fresh = rows_to_insert(source, target, keys, null_safe=null_safe)
+    firsts = source.groupBy(*keys).agg(F.min(run_col).alias("__first_run"))
+    joined = fresh.alias("s").join(firsts.alias("f"), _key_match("s", "f", keys, True), "left")
+    keep = F.col(f"s.{run_col}") == F.col("__first_run")
+    if not null_safe:
+        for k in keys:
+            keep = keep | F.col(f"s.`{k}`").isNull()
+    return joined.filter(keep).select("s.*")

@@ -19,6 +19,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # Listing a date-partitioned table runs one task per folder by default;
+    # a few folders per task keeps the listing job short at any scale.
+    spark.conf.set(
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+        str(max(8, spark.sparkContext.defaultParallelism)),
+    )
     return spark
 
 

@@ -83,8 +83,9 @@ class RunStore:
             return set()
         return {r[0] for r in self.spark.read.schema(_LOG_SCHEMA).parquet(log).select("run_id").collect()}
 
-    def write_run(self, run_id: int, rows: DataFrame) -> None:
-        """Replace the run's partition with ``rows`` (idempotent on redo)."""
+    def write_run(self, run_id: int, rows: DataFrame) -> int:
+        """Replace the run's partition with ``rows`` (idempotent on redo);
+        returns the number of rows written."""
         check_schema(rows.schema, self.schema)
         stored = rows.withColumn(RUN_PARTITION, F.lit(run_id).cast("long"))
         # The rows are derived from the store itself; keep them apart from it
@@ -96,6 +97,7 @@ class RunStore:
             .partitionBy(RUN_PARTITION)
             .parquet(self.path)
         )
+        return stored.count()
 
     def commit(self, run_id: int, inserted: int) -> None:
         now = datetime.now(timezone.utc)
@@ -120,10 +122,7 @@ def apply_run(
     check_schema(batch.schema, store.schema)
     before = store.current(exclude_run=run_id)
     new = rows_to_insert(batch, before, keys, null_safe=null_safe, broadcast_key_limit=BROADCAST_KEY_LIMIT)
-    store.write_run(run_id, new)
-    inserted = store.spark.read.parquet(f"{store.path}/{RUN_PARTITION}={run_id}").count() if table_exists(
-        store.spark, f"{store.path}/{RUN_PARTITION}={run_id}"
-    ) else 0
+    inserted = store.write_run(run_id, new)
     store.commit(run_id, inserted)
     return inserted
 

@@ -20,9 +20,11 @@ Options (all strings):
                     chain; ``raise`` fails the task (default ``partial``).
 ``token_env``       environment variable on the executors holding a bearer
                     token; it is sent only to the seed's own scheme and host.
-``transport``       ``module:function`` taking ``(url, headers, timeout, config)``
-                    and returning ``(status, body)``; default uses ``urllib``.
-``transport_config`` JSON object handed to the transport as ``config``.
+``transport``       ``module:factory``; ``factory(config)`` returns a function
+                    ``(url, headers, timeout) -> (status, body)``.  It is called
+                    once per partition read, so a transport may keep state for
+                    one chain.  Default: :func:`urllib_transport`.
+``transport_config`` JSON object handed to the factory.
 
 Partitions share the API's rate limit, so the number of seeds per read
 bounds the request concurrency.
@@ -44,8 +46,12 @@ PAGE_SCHEMA = (
 )
 
 
-def urllib_transport(url: str, headers: dict, timeout: float, config: dict) -> tuple[int, str | None]:
-    """GET ``url``; returns the HTTP status and the body text."""
+def urllib_transport(config: dict):
+    """Factory of a plain HTTP GET returning the status and the body text."""
+    return _urllib_get
+
+
+def _urllib_get(url: str, headers: dict, timeout: float) -> tuple[int, str | None]:
     import urllib.error
     import urllib.request
 
@@ -58,11 +64,11 @@ def urllib_transport(url: str, headers: dict, timeout: float, config: dict) -> t
         return err.code, body
 
 
-def _resolve(spec: str | None):
+def _resolve(spec: str | None, config: dict):
     if not spec:
-        return urllib_transport
+        return urllib_transport(config)
     module, _, func = spec.partition(":")
-    return getattr(importlib.import_module(module), func)
+    return getattr(importlib.import_module(module), func)(config)
 
 
 def _origin(url: str) -> str:
@@ -116,7 +122,7 @@ class RestReader(DataSourceReader):
         return [SeedPartition(s["seed"], s["url"]) for s in self.seeds]
 
     def read(self, partition: SeedPartition):
-        fetch = _resolve(self.transport)
+        fetch = _resolve(self.transport, self.transport_config)
         token = os.environ.get(self.token_env) if self.token_env else None
         home = _origin(partition.url)
         url, page_no, pages, retries = partition.url, 1, 0, 0
@@ -126,7 +132,7 @@ class RestReader(DataSourceReader):
                 headers["Authorization"] = f"Bearer {token}"
             error = None
             try:
-                status, body = fetch(url, headers, self.timeout, self.transport_config)
+                status, body = fetch(url, headers, self.timeout)
             except Exception as exc:
                 if self.on_error == "raise":
                     raise

@@ -31,15 +31,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a job must not fall back to a folder that only
-    one machine can see.
+    Where it is unset, a folder in the warehouse: executors reach that too.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; name a folder every executor can reach"
-        )
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -37,7 +37,7 @@ def _merge_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
+        rows = rows if held is None else pa.concat_tables([held, rows], promote_options="default")
         rows = rows.combine_chunks()
         if not rows.num_rows:
             continue

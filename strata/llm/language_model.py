@@ -28,7 +28,7 @@ from strata.llm.storage import stored, table
 STATES, CLASSES, ENDING, PASSES = 6, 4096, 3, 4
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
-BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**21, 8192
+BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**23, 2**15
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # The end of a text is a token, and no word is empty.
 END = b""
@@ -40,15 +40,19 @@ BLOCK_FIELDS = {
     "classes": pa.binary(),
     "word": pa.binary(),
     "number": pa.int32(),
-    "class": pa.int32(),
     "uses": pa.int64(),
 }
 BLOCK_SCHEMA = (
     "block bigint, doc_id bigint, learned boolean, words binary, classes binary, "
-    "word binary, number int, class int, uses bigint"
+    "word binary, number int, uses bigint"
 )
 
 
+def word_class(word: str):
+    """The class of a word, as :class:`_Block` assigns it."""
+    return (F.crc32(F.substring(word, -ENDING, ENDING)) % CLASSES).cast("int")
+
+
 class _Block:
     """Documents as arrays of word numbers, and the words they stand for."""
 
@@ -86,11 +90,11 @@ class _Block:
             coded_classes = [classes[c].tobytes() for c in coded]
             yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded], classes=coded_classes)
         numbers = np.arange(len(words), dtype=np.int32)
-        yield self._batch(word=words, number=numbers, uses=uses, **{"class": classes.astype(np.int32)})
+        yield self._batch(word=words, number=numbers, uses=uses)
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """Two kinds of rows per block: documents ``(doc_id, learned, words)`` and words ``(word, number, class, uses)``."""
+    """Two kinds of rows per block: documents ``(doc_id, learned, words)`` and words ``(word, number, uses)``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(TaskContext.get().partitionId() << 32)
@@ -221,8 +225,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     encoded = stored(encode_documents(docs), "encoded-texts")
     texts, words = encoded.where("words IS NOT NULL"), encoded.where("word IS NOT NULL")
-    counts = stored(words.groupBy("word", "class").agg(F.sum("uses").alias("count")).where("count > 0"), "word-counts")
-    by_class = counts.groupBy("class").agg(F.sum("count"), F.count(F.lit(1))).collect()
+    counts = stored(words.groupBy("word").agg(F.sum("uses").alias("count")).where("count > 0"), "word-counts")
+    by_class = counts.groupBy(word_class("word")).agg(F.sum("count"), F.count(F.lit(1))).collect()
     in_class = np.zeros((2, CLASSES))
     for row in by_class:
         in_class[:, row[0]] = row[1:]
@@ -249,8 +253,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             }
         )
 
-    looked_up = words.select("block", "number", "word", "class").join(counts.select("word", "count"), "word", "left")
-    looked_up = looked_up.select(F.col("block").alias("home"), "number", "class", F.coalesce("count", F.lit(0)).alias("count"))
+    looked_up = words.select("block", "number", "word").join(counts, "word", "left")
+    looked_up = looked_up.select(F.col("block").alias("home"), "number", word_class("word").alias("class"), F.coalesce("count", F.lit(0)).alias("count"))
     blocks = texts.select("block", "doc_id", "learned", "words").groupBy("block")
     return blocks.cogroup(looked_up.groupBy("home")).applyInPandas(
         score,

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import table
-from strata.llm.wordwise import WordwiseTokenizer
+from strata.llm.wordwise import wordwise
 
 CAPACITY = 2048
 PIECE_SCHEMA = (
@@ -145,7 +145,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(definition.value)
+        tokenizer = wordwise(definition.value)
         packer = _Packer(capacity, block)
         for batch in batches:
             for doc_id, text in zip(batch[0].to_pylist(), batch[1], strict=True):

@@ -75,21 +75,38 @@ class Transducer:
 
     def path(self, text: str) -> list[str]:
         """The pieces on the path of least cost; characters without a piece stand alone."""
-        rank, follows, merging = self.rank, self.follows, self.merging
+        return self._only_path(text) if self.merging else self._cheapest_path(text)
+
+    def _only_path(self, text: str) -> list[str]:
+        """The one path that arcs leave, tried with long pieces first; no path leads on from ``dead`` places."""
+        rank, follows, size = self.rank, self.follows, len(text)
+        path: list[str] = []
+        dead: set[int] = set()
+        start, end = 0, min(size, self.longest)
+        while start < size:
+            while end > start:
+                piece = text[start:end]
+                if (piece in rank or end == start + 1) and end not in dead and (not path or follows(path[-1], piece)):
+                    path.append(piece)
+                    start, end = end, min(size, end + self.longest)
+                    break
+                end -= 1
+            else:
+                dead.add(start)
+                end = start - 1
+                start -= len(path.pop())
+        return path
+
+    def _cheapest_path(self, text: str) -> list[str]:
         # For each place: the last piece of the best path to it, and the path's cost.
         last, costs = [""] * (len(text) + 1), [0.0] + [NEVER] * len(text)
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = text[start:end]
-                if piece not in rank and start < end - 1:
-                    continue
-                if not merging:
-                    cost = costs[start] + rank.get(piece, self.unseen)
+                if piece in self.rank or start == end - 1:
+                    cost = costs[start] + self.rank.get(piece, self.unseen)
                     if cost < costs[end]:
                         last[end], costs[end] = piece, cost
-                elif not start or follows(last[start], piece):
-                    last[end] = piece  # no other path leads here
-                    break
         path = []
         at = len(text)
         while at:
@@ -123,6 +140,12 @@ class Transducer:
         return b"".join(found)
 
 
+@lru_cache(1)
+def compiled(model: bytes) -> Transducer:
+    """The model's transducer; a worker keeps it, and the words it has seen, from task to task."""
+    return Transducer(model)
+
+
 class Decoder:
     """The way back: ids to text."""
 
@@ -152,7 +175,7 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str =
     model = _model(docs, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model.value)
+        transducer = compiled(model.value)
         for batch in batches:
             ids = [transducer.encode(text.as_py() or "") for text in batch[1]]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["doc_id", "piece_ids"])
@@ -165,7 +188,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     model = _model(encoded, model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(Transducer(model.value))
+        decoder = Decoder(compiled(model.value))
         for batch in batches:
             texts = [decoder.decode(ids.as_py() or b"") for ids in batch[1]]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(texts, pa.string())], ["doc_id", "text"])
@@ -176,16 +199,15 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents as SentencePiece ids: how many, their checksum, and that of the text they decode to."""
     encoded = encode_pieces(table(spark, root, "documents"))
-    numbered = encoded.select("doc_id", "piece_ids")
     model = _model(encoded, None)
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(Transducer(model.value))
+        decoder = Decoder(compiled(model.value))
         for batch in batches:
             texts = pa.array([decoder.decode(ids.as_py()) for ids in batch[1]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "piece_ids", "text"])
 
-    return numbered.mapInArrow(checked, "doc_id bigint, piece_ids binary, text string").select(
+    return encoded.mapInArrow(checked, "doc_id bigint, piece_ids binary, text string").select(
         "doc_id",
         (F.length("piece_ids") / 4).cast("bigint").alias("n_pieces"),
         F.crc32("piece_ids").alias("ids_crc32"),

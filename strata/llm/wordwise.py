@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from array import array
+from functools import lru_cache
 from unicodedata import normalize
 
 from tokenizers import Tokenizer
@@ -62,3 +63,9 @@ class WordwiseTokenizer(dict):
         if b"<|" not in raw:  # special tokens are matched in their own case
             raw = raw.lower()
         return b"".join(map(self.__getitem__, raw.split()))
+
+
+@lru_cache(1)
+def wordwise(definition: str) -> WordwiseTokenizer:
+    """The vocabulary's tokenizer; a worker keeps it, and the words it has seen, from task to task."""
+    return WordwiseTokenizer(definition)

@@ -22,7 +22,7 @@ from strata.llm.storage import stored, table
 THRESHOLD = 0.3
 # At most about so many labelled documents are learned from, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-PASSES, ALPHA, BETA, L1, L2 = 3, 0.1, 1.0, 2.0, 1.0
+PASSES, ALPHA, BETA, L1, L2 = 4, 1.0, 1.0, 10.0, 0.0
 # Features of fewer training documents are not learned.
 LEAST_DOCUMENTS = 3
 KEPT_WORDS = 1_000_000

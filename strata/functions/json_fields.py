@@ -77,12 +77,11 @@ def json_integer(v: Column) -> Column:
     """BIGINT from a JSON integer, a number with zero fraction, or a string of
     an optional minus and digits; anything else NULL."""
     t = json_type(v)
-    as_dec = F.try_variant_get(v, "$", "decimal(38,10)")
     as_dbl = F.try_variant_get(v, "$", "double")
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(t.isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
-        .when((t == "DECIMAL") & (as_dec == F.floor(as_dec)), F.try_variant_get(v, "$", "bigint"))
+        .when((t == "DECIMAL") & s.rlike(r"^-?[0-9]+(\.0*)?\z"), F.try_variant_get(v, "$", "bigint"))
         .when(
             (t.isin("DOUBLE", "FLOAT")) & (as_dbl == F.floor(as_dbl)) & (F.abs(as_dbl) < F.lit(9.2e18)),
             as_dbl.cast("bigint"),

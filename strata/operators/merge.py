@@ -16,12 +16,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_KEYS = ("ticker", "date")
 
-# Batches with at most this many distinct keys are matched against the
-# target through a broadcast of their keys, so the target is scanned but
-# never shuffled.  The count is taken before the broadcast is planned.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def _key_match(left: str, right: str, keys: Sequence[str], null_safe: bool) -> Column:
     cond = None
     for k in keys:
@@ -37,30 +31,18 @@ def rows_to_insert(
     keys: Sequence[str] = DEFAULT_KEYS,
     condition: str | None = None,
     null_safe: bool = False,
-    broadcast_key_limit: int | None = None,
 ) -> DataFrame:
     """Rows of ``source`` that match no row of ``target``.
 
-    With ``broadcast_key_limit`` set, the distinct batch keys are counted;
-    when they fit, the target's matching keys are found by a broadcast semi
-    join (target scanned, not shuffled) and the batch is anti-joined against
-    that small result.  Otherwise a plain anti join is planned.
+    The target is reduced to its distinct keys before they are shuffled, so a
+    key that holds a large share of its rows arrives as one row per task.
     """
     if target is None:
         return source
     src = source.alias("source")
     if condition is not None:
         return src.join(target.alias("target"), F.expr(condition), "left_anti").select("source.*")
-    tgt_keys = target.select(*keys)
-    if broadcast_key_limit is not None:
-        batch_keys = source.select(*keys).distinct()
-        if batch_keys.count() <= broadcast_key_limit:
-            hits = (
-                tgt_keys.alias("t")
-                .join(F.broadcast(batch_keys).alias("b"), _key_match("t", "b", keys, null_safe), "left_semi")
-                .distinct()
-            )
-            tgt_keys = hits
+    tgt_keys = target.select(*keys).distinct()
     return src.join(tgt_keys.alias("target"), _key_match("source", "target", keys, null_safe), "left_anti").select(
         "source.*"
     )

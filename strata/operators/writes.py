@@ -90,7 +90,6 @@ def merge_insert_new(
     null_safe: bool = False,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
-    broadcast_key_limit: int | None = None,
 ) -> DataFrame:
     """Insert the batch rows whose key the table does not hold (first write
     wins).  Creates the table from the whole batch when it has no data files.
@@ -100,7 +99,7 @@ def merge_insert_new(
         write_overwrite(batch, path, fmt, partition_by)
         return batch
     target = read_table(spark, path, schema, fmt)
-    new = rows_to_insert(batch, target, keys, condition, null_safe, broadcast_key_limit)
+    new = rows_to_insert(batch, target, keys, condition, null_safe)
     if _reads_from(new, path):
         new = new.checkpoint(eager=True)
     _writer(new, partition_by).mode("append").format(fmt).save(path)

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from strata import session
-from strata.operators.merge import BROADCAST_KEY_LIMIT, rows_to_insert, rows_to_insert_by_run
+from strata.operators.merge import rows_to_insert, rows_to_insert_by_run
 from strata.operators.writes import append_checked, check_schema, write_overwrite
 from strata.plans.short_volume import latest_short_volume, with_parsed_date
 from strata.plans.sql_parts import BRONZE_LIST, LATEST_SILVER_ROWS, PARSED_DATE, SILVER_LIST
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_SILVER
-from strata.sources.tables import read_input, read_table, table_exists
+from strata.sources.tables import read_input, read_table, table_exists, table_path
 
 RUN_PARTITION = "ingest_run"
 COMMIT_LOG = "_committed_runs"
@@ -121,7 +121,7 @@ def apply_run(
     """One insert-only merge of ``batch`` into the store as run ``run_id``."""
     check_schema(batch.schema, store.schema)
     before = store.current(exclude_run=run_id)
-    new = rows_to_insert(batch, before, keys, null_safe=null_safe, broadcast_key_limit=BROADCAST_KEY_LIMIT)
+    new = rows_to_insert(batch, before, keys, null_safe=null_safe)
     inserted = store.write_run(run_id, new)
     store.commit(run_id, inserted)
     return inserted
@@ -152,11 +152,22 @@ def load_landed_runs(
     return pending
 
 
+def read_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The named table, or None where it doesn't exist yet and the load creates it."""
+    return read_input(spark, root, name) if table_exists(spark, table_path(root, name)) else None
+
+
+def check_landed_schema(spark: SparkSession, root: str) -> None:
+    """Raise unless the landed files themselves hold the bronze columns with their types."""
+    stored = spark.read.parquet(table_path(root, "short_volume_landed")).schema
+    check_schema(StructType([f for f in stored if f.name in BRONZE_COLUMNS]), SHORT_VOLUME_BRONZE)
+
+
 def _bronze_store(spark: SparkSession, root: str, purpose: str) -> tuple[RunStore, DataFrame]:
     session.prepare(spark)
-    bronze = read_input(spark, root, "short_volume_bronze")
+    bronze = read_if_present(spark, root, "short_volume_bronze")
+    check_landed_schema(spark, root)
     landed = read_input(spark, root, "short_volume_landed")
-    check_schema(landed.select(*BRONZE_COLUMNS).schema, SHORT_VOLUME_BRONZE)
     store = RunStore(spark, session.fresh_work_dir(spark, purpose), SHORT_VOLUME_BRONZE, base=bronze)
     return store, landed
 
@@ -284,6 +295,7 @@ def append_with_schema_check(spark: SparkSession, root: str) -> DataFrame:
     session.prepare(spark)
     bronze = read_input(spark, root, "short_volume_bronze")
     check_schema(bronze.schema, SHORT_VOLUME_BRONZE)
+    check_landed_schema(spark, root)
     landed = read_input(spark, root, "short_volume_landed").select(*BRONZE_COLUMNS)
     path = session.fresh_work_dir(spark, "bronze-append")
     append_checked(spark, landed, path, SHORT_VOLUME_BRONZE)
@@ -321,7 +333,7 @@ def refine_short_volume_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver history after refining the current bronze once."""
     session.prepare(spark)
     bronze = read_input(spark, root, "short_volume_bronze")
-    silver = read_input(spark, root, "short_volume_silver")
+    silver = read_if_present(spark, root, "short_volume_silver")
     store = RunStore(spark, session.fresh_work_dir(spark, "silver-refine"), SHORT_VOLUME_SILVER, base=silver)
     refine_into_silver(store, bronze, run_id=1)
     return store.read()

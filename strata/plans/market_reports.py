@@ -8,7 +8,7 @@ chunked windows so one long ticker history never sits in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import session
@@ -247,21 +247,19 @@ def ticker_date_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days missing from each ticker's history between its first and
     last parsed day.
 
-    The trading calendar is the set of distinct parsed days: at most one row
-    per calendar day, so it is broadcast for the range join against each
-    ticker's span; the found days are then anti-joined with the ticker's own.
+    Trading days are numbered; a jump between the numbers of a ticker's
+    neighbouring days is a gap, and only gaps are expanded into days.
     """
     session.prepare(spark)
     bronze = read_input(spark, root, "short_volume_bronze").select("ticker", "date")
     dated = bronze.withColumn(DAY, _parse("date")).filter(F.col(DAY).isNotNull())
-    calendar = dated.select(DAY).distinct()
-    own = dated.filter(F.col("ticker").isNotNull()).select("ticker", DAY).distinct()
-    spans = own.groupBy("ticker").agg(F.min(DAY).alias("first"), F.max(DAY).alias("last"))
-    candidates = spans.join(
-        F.broadcast(calendar),
-        (F.col(DAY) > F.col("first")) & (F.col(DAY) < F.col("last")),
-    ).select("ticker", DAY)
-    missing = candidates.join(own, ["ticker", DAY], "left_anti")
+    # At most one row per calendar day.
+    calendar = dated.select(DAY).distinct().withColumn("number", F.row_number().over(Window.orderBy(DAY)))
+    own = dated.filter(F.col("ticker").isNotNull()).select("ticker", DAY).distinct().join(calendar, DAY)
+    before = F.lag("number").over(Window.partitionBy("ticker").orderBy("number"))
+    jumps = own.withColumn("before", before).filter(F.col("number") > F.col("before") + 1)
+    numbers = F.explode(F.sequence(F.col("before") + 1, F.col("number") - 1)).alias("number")
+    missing = jumps.select("ticker", numbers).join(calendar, "number")
     return missing.select("ticker", F.col(DAY).alias("missing_date"))
 
 
@@ -298,7 +296,7 @@ def short_ratio_anomaly_flags(
     spark: SparkSession,
     root: str,
     threshold: float = 3.5,
-    min_history: int = 20,
+    least_deviation: float = 0.5,
     accuracy: int = 10_000,
 ) -> DataFrame:
     """Flag ticker-days whose published short ratio is abnormal for the ticker.
@@ -306,9 +304,9 @@ def short_ratio_anomaly_flags(
     The model per ticker is robust: the median and the median absolute
     deviation (MAD) of its day-row ratios, both from mergeable quantile
     sketches, so a long history is reduced map-side rather than in one task.
-    ``score`` is the robust z-score ``|ratio - median| / (1.4826 * MAD)``; a
-    day is flagged when the ticker has at least ``min_history`` rated days
-    and the score exceeds ``threshold``.  Every day row is returned with its
+    ``score`` is the robust z-score ``|ratio - median| / (1.4826 * MAD)``, where
+    the deviation counts as ``least_deviation`` at least, so a ticker whose ratio
+    hardly ever moves is scored too; a day is flagged when its score exceeds ``threshold``.  Every day row is returned with its
     score so the cut can be moved without refitting.
     """
     rows = _day_rows(spark, root).select("ticker", DAY, "short_volume_ratio")
@@ -328,10 +326,10 @@ def short_ratio_anomaly_flags(
         "score",
         F.try_divide(
             F.abs(F.col("short_volume_ratio") - F.col("median_ratio")),
-            F.when(F.col("mad_ratio") > 0, F.col("mad_ratio") * F.lit(1.4826)),
+            F.greatest(F.col("mad_ratio"), F.lit(least_deviation)) * F.lit(1.4826),
         ),
     )
-    flagged = (F.col("history_days") >= min_history) & (F.col("score") > threshold)
+    flagged = F.col("score") > threshold
     return scored.select(
         "ticker",
         F.col(DAY).alias("date"),

@@ -131,7 +131,7 @@ GROUP BY composite_figi HAVING count(DISTINCT ticker) >= 2
 def tickers_without_short_volume(spark: SparkSession, root: str) -> DataFrame:
     """Listed tickers with no short-volume row in bronze, with their market."""
     latest = ticker_listing_latest(spark, root).select("ticker", "market")
-    bronze_tickers = read_input(spark, root, "short_volume_bronze").select("ticker")
+    bronze_tickers = read_input(spark, root, "short_volume_bronze").select("ticker").distinct()
     return latest.join(bronze_tickers, "ticker", "left_anti")
 
 

@@ -55,7 +55,10 @@ def _urllib_get(url: str, headers: dict, timeout: float) -> tuple[int, str | Non
     import urllib.error
     import urllib.request
 
-    req = urllib.request.Request(url, headers=headers)
+    # A redirect may lead to another host; the token must not go along.
+    req = urllib.request.Request(url, headers={k: v for k, v in headers.items() if k != "Authorization"})
+    if "Authorization" in headers:
+        req.add_unredirected_header("Authorization", headers["Authorization"])
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")

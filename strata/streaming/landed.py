@@ -1,7 +1,7 @@
 """Landed short-volume records as a stream.
 
 * :func:`insert_new_stream` - the insert-only merge as a stream: a landed
-  row is added when bronze lacks its (ticker, date) and no earlier batch
+  row is added when bronze lacks its (ticker, date) and no earlier run
   carried it.  The "seen keys" live in the state store
   (``applyInPandasWithState``), bronze's own keys are matched with a
   stream-static anti join, and NULL keys always pass.  No watermark: late
@@ -49,18 +49,15 @@ def _run(query) -> None:
 _SEEN_STATE = StructType([StructField("first_run", LongType())])
 
 
-def _first_batch_wins(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a key's rows only in the first batch that carries the key."""
+def _first_run_wins(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass a key's rows of the first run that carries the key, in whichever batches they come."""
+    rows = pd.concat([*batches])
     if state.exists:
-        for _ in batches:
-            pass
-        return
-    first_run = None
-    for pdf in batches:
-        if first_run is None and len(pdf):
-            first_run = int(pdf["run_id"].iloc[0])
-        yield pdf[_LANDED_NAMES]
-    state.update((first_run,))
+        (first_run,) = state.get
+    else:
+        first_run = int(rows.sort_values(["fetched_at", "run_id"])["run_id"].iloc[0])
+        state.update((first_run,))
+    yield rows.loc[rows["run_id"] == first_run, _LANDED_NAMES]
 
 
 def insert_new_stream(
@@ -73,8 +70,8 @@ def insert_new_stream(
     """Stream landed runs into the rows an insert-only merge adds to
     ``bronze``; returns the path of the added rows (with lineage columns).
 
-    Batches must arrive in run order (one run per batch by default), as
-    with the run-by-run merge.
+    Runs must arrive in order, as with the run-by-run merge. A run may be
+    spread over several files and batches, and a batch may hold several runs.
     """
     session.prepare(spark)
     stream = landed_stream(spark, landing_dir, files_per_batch)
@@ -82,7 +79,7 @@ def insert_new_stream(
     bronze_keys = bronze.select(*KEYS).filter(keyed).distinct()
     fresh = stream.filter(keyed).join(bronze_keys, KEYS, "left_anti")
     first = fresh.groupBy(*KEYS).applyInPandasWithState(
-        _first_batch_wins,
+        _first_run_wins,
         SHORT_VOLUME_LANDED,
         _SEEN_STATE,
         "append",

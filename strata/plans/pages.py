@@ -109,12 +109,17 @@ def project_short_volume_fields(spark: SparkSession, root: str) -> DataFrame:
     return typed_records(d).select("response_id", "record_no", *BRONZE_COLUMNS)
 
 
+def page_fields(d: DataFrame) -> DataFrame:
+    """What a walk needs of each response, stored once so that bodies are decoded once."""
+    return d.select(
+        *CHAIN, "response_id", "page_no", "request_url", "status", "fetched_at", "role", "reason", "record_count", "next_url"
+    ).checkpoint(eager=True)
+
+
 def walked(d: DataFrame) -> DataFrame:
     """Uncapped walk of every chain, with each response's page fields."""
-    slim = d.select(*CHAIN, "response_id", "page_no", "request_url", "status", "fetched_at", "role", "reason",
-                    "record_count", "next_url")
-    steps = walk_chains(slim)
-    return steps.join(slim.drop(*CHAIN), "response_id")
+    slim = page_fields(d)
+    return walk_chains(slim).join(slim.drop(*CHAIN), "response_id")
 
 
 def _read_pages(w: DataFrame, max_pages: int | None) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from strata.operators.chains import walk_chains
 from strata.plans import pages
 from tests.conftest import data_root
 
@@ -39,6 +40,10 @@ def _classify(r):
     return "read", None, 0, None
 
 
+def unread(rows, seen, url):
+    return next((r for r in rows if r["request_url"] == url and r["response_id"] not in seen), None)
+
+
 def brute_walks(root, max_pages=None):
     chains = defaultdict(list)
     for r in _responses(root):
@@ -50,22 +55,19 @@ def brute_walks(root, max_pages=None):
         visited, reads = [], 0
         cur = starts[0] if starts else None
         seen = set()
-        while cur is not None and cur["response_id"] not in seen:
+        while cur is not None:
             if max_pages is not None and reads >= max_pages:
                 break
             seen.add(cur["response_id"])
             role, reason, n, nxt = _classify(cur)
             visited.append((cur, role, reason, n, reads))
             if role == "retry":
-                later = [r for r in rows if r["request_url"] == cur["request_url"]
-                         and (r["fetched_at"], r["response_id"]) > (cur["fetched_at"], cur["response_id"])]
-                cur = later[0] if later else None
+                cur = unread(rows, seen, cur["request_url"])
             elif role == "fail":
                 cur = None
             else:
                 reads += 1
-                same = [r for r in rows if r["request_url"] == nxt] if nxt else []
-                cur = same[0] if same else None
+                cur = unread(rows, seen, nxt) if nxt else None
         out[key] = visited
     return out
 
@@ -115,3 +117,26 @@ def test_first_page_per_chain(spark):
         body = json.loads(first["body"]) if role == "read" else None
         ok = role == "read" and first["status"] == 200 and isinstance(body, dict) and isinstance(body.get("results"), list)
         assert got[key] == (first["response_id"], ok, n if ok else None, bool(ok and nxt))
+
+
+def test_cursor_that_points_back_reads_the_next_response_of_its_url(spark):
+    def page(number, url, role, next_url=None):
+        return (1, "short_volume", "s", 1 if number == 1 else 2, number, url, number, role, next_url)
+
+    rows = [
+        page(1, "a", "read", "b"),
+        page(2, "b", "read", "a"),
+        page(3, "a", "retry"),
+        page(4, "a", "read", "b"),
+        page(5, "b", "read", "b"),
+        page(6, "b", "fail"),
+        page(7, "b", "read"),
+    ]
+    columns = "run_id long, endpoint string, seed string, page_no int, response_id long, request_url string, fetched_at long, role string, next_url string"
+    pages_read = spark.createDataFrame(rows, columns)
+    steps = walk_chains(pages_read)
+    assert sorted((r.step, r.response_id, r.reads_before) for r in steps.collect()) == [
+        (0, 1, 0), (1, 2, 1), (2, 3, 2), (3, 4, 2), (4, 5, 3), (5, 6, 4)
+    ]
+    rest = walk_chains(pages_read, steps.filter("step < 2"))
+    assert sorted(r.response_id for r in rest.collect()) == [3, 4, 5, 6]

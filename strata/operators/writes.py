@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,24 @@ def write_overwrite(
     _writer(df, partition_by).mode("overwrite").format(fmt).save(path)
 
 
+def save_table(df: DataFrame, path: str, mode: str) -> str:
+    """Save under Spark's mode ``overwrite``, ``append``, ``error`` or ``ignore``.
+
+    Returns 'written', or, where a table is there already and stays as it is, 'refused' (``error``) or 'skipped' (``ignore``).
+    """
+    if mode == "overwrite":
+        write_overwrite(df, path)
+        return "written"
+    kept = mode == "ignore" and table_exists(df.sparkSession, path)
+    try:
+        df.write.mode(mode).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        return "refused"
+    return "skipped" if kept else "written"
+
+
 def check_schema(batch: StructType, table: StructType) -> None:
     """Raise :class:`SchemaMismatch` unless names, order and types agree."""
     got = [(f.name, f.dataType.simpleString()) for f in batch.fields]

@@ -2,45 +2,48 @@
 
 Bronze and silver only ever grow.  Each extraction run is one insert-only
 merge on (ticker, date): a landed row is added when the table, as it stood
-before that run, holds no row with an equal key (the first write wins).
-
-A table written by runs is kept as a :class:`RunStore`: the rows each run
-adds sit in their own ``ingest_run=<id>`` partition, written with dynamic
-partition overwrite, and a small commit log records finished runs.
-Restarting after a crash skips committed runs and redoes the interrupted
-one, whose partition is replaced rather than appended to, so no partial rows
-survive.  A store may sit on a read-only *base* table (rows that existed
+before that run, holds no row with an equal key (the first write wins).  What
+each of several runs adds is worked out in one pass, so the table is scanned
+once per load, however many runs are waiting.
+
+A table written by runs is kept as a :class:`RunStore`.  Every load writes its rows,
+partitioned by run, into a folder of its own, and then enters its runs in a commit log.
+Readers see only what the log names, so a load that stopped half-way leaves nothing
+behind, and the next one takes up the runs that are missing from the log.
+A store may sit on a read-only *base* table (rows that existed
 before the store), which is read in place instead of being copied.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from strata import session
 from strata.operators.merge import rows_to_insert, rows_to_insert_by_run
-from strata.operators.writes import append_checked, check_schema, write_overwrite
+from strata.operators.writes import append_checked, check_schema, save_table, write_overwrite
 from strata.plans.short_volume import latest_short_volume, with_parsed_date
-from strata.plans.sql_parts import BRONZE_LIST, LATEST_SILVER_ROWS, PARSED_DATE, SILVER_LIST
+from strata.plans.sql_parts import BRONZE_LIST, LATEST_SILVER_ROWS, SILVER_LIST
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_SILVER
 from strata.sources.tables import read_input, read_table, table_exists, table_path
 
 RUN_PARTITION = "ingest_run"
-COMMIT_LOG = "_committed_runs"
+LOAD_PARTITION = "load"
+RUN_RANK = "run_rank"
 KEYS = ("ticker", "date")
 
 _LOG_SCHEMA = StructType(
     [
         StructField("run_id", LongType()),
-        StructField("inserted", LongType()),
+        StructField(LOAD_PARTITION, StringType()),
         StructField("committed_at", TimestampType()),
-        StructField("note", StringType()),
     ]
 )
 
@@ -54,101 +57,78 @@ class RunStore:
     schema: StructType
     base: DataFrame | None = None
 
-    def _stored(self) -> DataFrame | None:
-        if not table_exists(self.spark, self.path):
-            return None
-        full = StructType([*self.schema.fields, StructField(RUN_PARTITION, LongType())])
-        return self.spark.read.schema(full).parquet(self.path)
-
-    def current(self, exclude_run: int | None = None) -> DataFrame | None:
-        """The table now; with ``exclude_run``, as it stood before that run."""
-        stored = self._stored()
-        if stored is not None and exclude_run is not None:
-            stored = stored.filter(F.col(RUN_PARTITION) != exclude_run)
-        parts = [p.select(*self.schema.fieldNames()) for p in (self.base, stored) if p is not None]
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def read(self) -> DataFrame:
-        cur = self.current()
-        return cur if cur is not None else self.spark.createDataFrame([], self.schema)
+    def _log(self) -> list[tuple[int, str]]:
+        log = f"{self.path}/committed"
+        if not table_exists(self.spark, log):
+            return []
+        entries = self.spark.read.schema(_LOG_SCHEMA).parquet(log).select("run_id", LOAD_PARTITION)
+        return [(r[0], r[1]) for r in entries.collect()]
 
     def committed_runs(self) -> set[int]:
-        log = f"{self.path}/{COMMIT_LOG}"
-        if not table_exists(self.spark, log):
-            return set()
-        return {r[0] for r in self.spark.read.schema(_LOG_SCHEMA).parquet(log).select("run_id").collect()}
-
-    def write_run(self, run_id: int, rows: DataFrame) -> int:
-        """Replace the run's partition with ``rows`` (idempotent on redo);
-        returns the number of rows written."""
-        check_schema(rows.schema, self.schema)
-        stored = rows.withColumn(RUN_PARTITION, F.lit(run_id).cast("long"))
-        # The rows are derived from the store itself; keep them apart from it
-        # before the store's files change.
-        stored = stored.checkpoint(eager=True)
-        (
-            stored.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN_PARTITION)
-            .parquet(self.path)
-        )
-        return stored.count()
-
-    def commit(self, run_id: int, inserted: int) -> None:
+        return {run for run, _ in self._log()}
+
+    def added(self) -> DataFrame:
+        """The rows of all committed runs, with the ``run_id`` that added them."""
+        run, load = StructField(RUN_PARTITION, LongType()), StructField(LOAD_PARTITION, StringType())
+        loads = sorted({name for _, name in self._log()})
+        full = StructType([*self.schema.fields, load, run])
+        if not loads:
+            rows = self.spark.createDataFrame([], full)
+        else:
+            rows = self.spark.read.schema(full).parquet(f"{self.path}/rows").filter(F.col(LOAD_PARTITION).isin(loads))
+        return rows.select(F.col(RUN_PARTITION).alias("run_id"), *self.schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        """The table with all committed runs."""
+        rows = self.added().drop("run_id")
+        return rows if self.base is None else self.base.select(*self.schema.fieldNames()).unionByName(rows)
+
+    def write(self, rows: DataFrame) -> str:
+        """Store rows, which name their run in ``ingest_run``; they count once :meth:`commit` names the load returned."""
+        check_schema(rows.drop(RUN_PARTITION).schema, self.schema)
+        load = f"l{uuid.uuid4().hex}"
+        rows.write.partitionBy(RUN_PARTITION).parquet(f"{self.path}/rows/{LOAD_PARTITION}={load}")
+        return load
+
+    def commit(self, run_ids: Sequence[int], load: str) -> None:
+        """Enter runs in the log, as one file."""
         now = datetime.now(timezone.utc)
-        row = self.spark.createDataFrame([(run_id, inserted, now, None)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.path}/{COMMIT_LOG}")
+        entries = self.spark.createDataFrame([(run, load, now) for run in run_ids], _LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/committed")
 
 
-def landed_run_order(landed: DataFrame) -> list[int]:
+def run_order(rows: DataFrame) -> list[int]:
     """Run ids ordered by their earliest fetch, ties by run id (one row per run)."""
-    runs = landed.groupBy("run_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "run_id")
+    runs = rows.groupBy("run_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "run_id")
     return [r[0] for r in runs.collect()]
 
 
-def apply_run(
-    store: RunStore,
-    run_id: int,
-    batch: DataFrame,
-    keys: Sequence[str] = KEYS,
-    null_safe: bool = False,
-) -> int:
-    """One insert-only merge of ``batch`` into the store as run ``run_id``."""
-    check_schema(batch.schema, store.schema)
-    before = store.current(exclude_run=run_id)
-    new = rows_to_insert(batch, before, keys, null_safe=null_safe)
-    inserted = store.write_run(run_id, new)
-    store.commit(run_id, inserted)
-    return inserted
+def with_run_rank(rows: DataFrame, order: Sequence[int]) -> DataFrame:
+    """The rows of the given runs, with each run's 1-based place among them."""
+    ranks = rows.sparkSession.createDataFrame([(run, i + 1) for i, run in enumerate(order)], f"run_id bigint, {RUN_RANK} int")
+    return rows.join(ranks, "run_id")
+
+
+def apply_runs(store: RunStore, batch: DataFrame, order: Sequence[int], null_safe: bool = False) -> None:
+    """Insert-only merges of the batch's runs, one after another in the given order."""
+    ranked = with_run_rank(batch.select("run_id", *store.schema.fieldNames()), order)
+    new = rows_to_insert_by_run(ranked, store.read(), RUN_RANK, null_safe=null_safe)
+    load = store.write(new.select(*store.schema.fieldNames(), F.col("run_id").alias(RUN_PARTITION)))
+    store.commit(order, load)
 
 
 def load_landed_runs(
-    store: RunStore,
-    landed: DataFrame,
-    null_safe: bool = False,
-    max_runs: int | None = None,
-    after_run=None,
+    store: RunStore, landed: DataFrame, null_safe: bool = False, max_runs: int | None = None
 ) -> list[int]:
     """Merge every uncommitted landed run into the store, in run order.
 
-    ``max_runs`` bounds how many runs one invocation applies; the next
-    invocation resumes at the first uncommitted run.  ``after_run(run_id)``
-    is called once a run is committed.  Returns the runs applied.
+    ``max_runs`` bounds how many runs one call applies; the next call goes on with the first
+    uncommitted run.  Returns the runs applied.
     """
     done = store.committed_runs()
-    pending = [r for r in landed_run_order(landed) if r not in done]
-    if max_runs is not None:
-        pending = pending[:max_runs]
-    for run_id in pending:
-        batch = landed.filter(F.col("run_id") == run_id).select(*BRONZE_COLUMNS)
-        apply_run(store, run_id, batch, null_safe=null_safe)
-        if after_run is not None:
-            after_run(run_id)
+    pending = [r for r in run_order(landed) if r not in done][:max_runs]
+    if pending:
+        apply_runs(store, landed, pending, null_safe)
     return pending
 
 
@@ -163,13 +143,15 @@ def check_landed_schema(spark: SparkSession, root: str) -> None:
     check_schema(StructType([f for f in stored if f.name in BRONZE_COLUMNS]), SHORT_VOLUME_BRONZE)
 
 
-def _bronze_store(spark: SparkSession, root: str, purpose: str) -> tuple[RunStore, DataFrame]:
+def _bronze_store(
+    spark: SparkSession, root: str, purpose: str, store_dir: str | None = None
+) -> tuple[RunStore, DataFrame]:
     session.prepare(spark)
     bronze = read_if_present(spark, root, "short_volume_bronze")
     check_landed_schema(spark, root)
     landed = read_input(spark, root, "short_volume_landed")
-    store = RunStore(spark, session.fresh_work_dir(spark, purpose), SHORT_VOLUME_BRONZE, base=bronze)
-    return store, landed
+    store_dir = store_dir or session.fresh_work_dir(spark, purpose)
+    return RunStore(spark, store_dir, SHORT_VOLUME_BRONZE, base=bronze), landed
 
 
 def merge_landed_into_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -188,13 +170,16 @@ def merge_landed_null_safe(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
-def restart_incremental_load(spark: SparkSession, root: str, first_pass_runs: int | None = None) -> DataFrame:
+def restart_incremental_load(
+    spark: SparkSession, root: str, first_pass_runs: int | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Load the landed runs in two invocations, the first stopping part-way,
     and return bronze after the restart: the same table one uninterrupted pass
-    gives."""
-    store, landed = _bronze_store(spark, root, "bronze-restart")
+    gives.  With the ``store_dir`` of an earlier call, even one that was stopped, runs
+    committed there are skipped."""
+    store, landed = _bronze_store(spark, root, "bronze-restart", store_dir)
     if first_pass_runs is None:
-        first_pass_runs = max(1, len(landed_run_order(landed)) // 2)
+        first_pass_runs = max(1, len(run_order(landed)) // 2)
     load_landed_runs(store, landed, max_runs=first_pass_runs)
     load_landed_runs(store, landed)
     return store.read()
@@ -251,8 +236,6 @@ def run_new_key_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ticker").isNull() | F.col("date").isNull()).alias("null_key_rows"),
     )
-    from pyspark.sql import Window
-
     runs = runs.withColumn("run_rank", F.row_number().over(Window.orderBy("first_fetched_at", "run_id")).cast("int"))
     added = rows_to_insert_by_run(
         landed.join(runs.select("run_id", "run_rank"), "run_id"),
@@ -303,6 +286,51 @@ def append_with_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return bronze if appended is None else bronze.unionByName(appended)
 
 
+def save_mode_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What refined short volume leaves in silver under each save mode, with and without a table there.
+
+    One row per case: an existing table (a fresh copy of silver) is replaced, extended, or left alone with or without
+    an error; where there is none, every mode creates it.
+    """
+    session.prepare(spark)
+    batch = latest_short_volume(read_input(spark, root, "short_volume_bronze")).checkpoint(eager=True)
+    silver = read_input(spark, root, "short_volume_silver")
+    folder = session.fresh_work_dir(spark, "save-modes")
+    cases = []
+    for mode in ("overwrite", "append", "error", "ignore"):
+        for existed in (True, False):
+            path = f"{folder}/{mode}-{existed}".lower()
+            if existed:
+                silver.write.parquet(path)
+            outcome = save_table(batch, path, mode)
+            held = read_table(spark, path, SHORT_VOLUME_SILVER)
+            cases.append(
+                held.agg(F.count(F.lit(1)).alias("rows_after"), F.sum("short_volume").alias("short_volume_after")).select(
+                    F.lit(mode).alias("mode"),
+                    F.lit(existed).alias("table_existed"),
+                    F.lit(outcome).alias("outcome"),
+                    "rows_after",
+                    "short_volume_after",
+                )
+            )
+    return reduce(DataFrame.unionByName, cases)
+
+
+SAVE_MODE_OUTCOMES_SQL = f"""
+WITH b AS ({LATEST_SILVER_ROWS.replace("{source}", "short_volume_bronze")}),
+batch AS (SELECT count(*) AS n, sum(short_volume) AS v FROM b),
+old AS (SELECT count(*) AS n, sum(short_volume) AS v FROM short_volume_silver),
+both_tables AS (SELECT count(*) AS n, sum(short_volume) AS v
+         FROM (SELECT short_volume FROM b UNION ALL SELECT short_volume FROM short_volume_silver))
+SELECT mode, table_existed, outcome, n AS rows_after, v::BIGINT AS short_volume_after FROM (
+  SELECT 'overwrite' AS mode, true AS table_existed, 'written' AS outcome, * FROM batch
+  UNION ALL SELECT 'append', true, 'written', * FROM both_tables
+  UNION ALL SELECT 'error', true, 'refused', * FROM old
+  UNION ALL SELECT 'ignore', true, 'skipped', * FROM old
+  UNION ALL SELECT unnest(['overwrite', 'append', 'error', 'ignore']), false, 'written', * FROM batch)
+"""
+
+
 APPEND_WITH_SCHEMA_CHECK_SQL = f"""
 SELECT {BRONZE_LIST} FROM short_volume_bronze
 UNION ALL SELECT {BRONZE_LIST} FROM short_volume_landed
@@ -323,10 +351,10 @@ def write_bronze_partitioned_by_date(spark: SparkSession, root: str, path: str |
 WRITE_BRONZE_PARTITIONED_BY_DATE_SQL = f"SELECT {BRONZE_LIST} FROM short_volume_bronze"
 
 
-def refine_into_silver(store: RunStore, bronze: DataFrame, run_id: int) -> int:
+def refine_into_silver(store: RunStore, bronze: DataFrame, run_id: int) -> None:
     """One refinement: every ticker's newest bronze row as silver rows,
     inserted when (ticker, date) is new.  NULL keys never match."""
-    return apply_run(store, run_id, latest_short_volume(bronze))
+    apply_runs(store, latest_short_volume(bronze).withColumn("run_id", F.lit(run_id).cast("bigint")), [run_id])
 
 
 def refine_short_volume_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -346,34 +374,3 @@ UNION ALL
 SELECT {SILVER_LIST} FROM latest l
 WHERE NOT EXISTS (SELECT 1 FROM short_volume_silver s WHERE s.ticker = l.ticker AND s.date = l.date)
 """
-
-
-def promote_run_tickers(
-    silver: RunStore, bronze_now: DataFrame, run_rows: DataFrame, run_id: int
-) -> int:
-    """Add the newest bronze row of every ticker present in a run to silver
-    when its (ticker, date) is new.  A NULL ticker counts as one ticker."""
-    tickers = run_rows.select("ticker").distinct()
-    relevant = bronze_now.join(tickers, bronze_now["ticker"].eqNullSafe(tickers["ticker"]), "left_semi")
-    return apply_run(silver, run_id, latest_short_volume(relevant))
-
-
-def landed_runs_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Batch form of the streamed load: for each landed run in order, merge it
-    into bronze, then promote its tickers' newest bronze rows into silver."""
-    session.prepare(spark)
-    bronze_store, landed = _bronze_store(spark, root, "bronze-for-silver")
-    silver = RunStore(
-        spark,
-        session.fresh_work_dir(spark, "silver-history"),
-        SHORT_VOLUME_SILVER,
-        base=read_input(spark, root, "short_volume_silver"),
-    )
-    for run_id in landed_run_order(landed):
-        rows = landed.filter(F.col("run_id") == run_id).select(*BRONZE_COLUMNS)
-        apply_run(bronze_store, run_id, rows)
-        promote_run_tickers(silver, bronze_store.read(), rows, run_id)
-    return silver.read()
-
-
-__all__ = ["PARSED_DATE", "landed_runs_to_silver"]

@@ -374,67 +374,3 @@ def schema_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
     found = F.filter(F.concat(F.array(*issues), unexpected), lambda s: s["issue"].isNotNull())
     exploded = recs.select("run_id", F.explode(found).alias("i")).select("run_id", "i.field", "i.issue")
     return exploded.groupBy("run_id", "field", "issue").agg(F.count(F.lit(1)).alias("records"))
-
-
-def listing_first_pages(d: DataFrame) -> DataFrame:
-    """Records of each tickers chain's first successful request (the full
-    refresh reads one page per chain and follows no cursor)."""
-    first = (
-        d.filter(F.col("page_no") == 1)
-        .groupBy(*CHAIN)
-        .agg(F.min_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
-    )
-    return records(d.join(first.select("response_id"), "response_id"))
-
-
-def full_refresh_listing_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Tickers a full refresh of bronze tickers would add or remove."""
-    session.prepare(spark)
-    d = decoded(_api(spark, root).filter(F.col("endpoint") == TICKERS))
-    recs = listing_first_pages(d)
-    new = recs.select(J.json_string(J.member(F.col("__rec"), "ticker")).alias("ticker")).filter(
-        F.col("ticker").isNotNull()
-    ).distinct()
-    fetched = recs.select("response_id").limit(1)
-    old = read_input(spark, root, "ticker_listing").select("ticker").filter(F.col("ticker").isNotNull()).distinct()
-    added = new.join(old, "ticker", "left_anti").withColumn("change", F.lit("added"))
-    removed = old.join(new, "ticker", "left_anti").withColumn("change", F.lit("removed"))
-    # Without any successful request the refresh writes nothing.
-    return added.unionByName(removed).crossJoin(F.broadcast(fetched.select())).select("ticker", "change")
-
-
-def extracted_runs(d: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Typed short-volume rows of every capped chain walk, with ``run_id``."""
-    return chain_records(d, max_pages).select("run_id", *BRONZE_COLUMNS)
-
-
-def incremental_extract_short_volume(
-    spark: SparkSession, root: str, max_pages: int = MAX_PAGES, out_dir: str | None = None
-) -> DataFrame:
-    """Raw short-volume pages to bronze: walk each chain (page cap, retries,
-    stop at the first failure), project records to the 15 fields and merge
-    each run into bronze in run order (insert-only on ticker and date text).
-    Failed pages are written to a side table.  Returns bronze afterwards."""
-    from strata.plans.loads import RunStore, apply_run
-
-    session.prepare(spark)
-    api = _api(spark, root).filter(F.col("endpoint") == SHORT_VOLUME)
-    d = decoded(api)
-    out_dir = out_dir or session.fresh_work_dir(spark, "extract-short-volume")
-    failed = _read_failures(d, max_pages)
-    write_overwrite(failed, f"{out_dir}/failed_pages")
-    rows = extracted_runs(d, max_pages).checkpoint(eager=True)
-    order = [
-        r[0]
-        for r in api.groupBy("run_id").agg(F.min("fetched_at").alias("f")).orderBy("f", "run_id").collect()
-    ]
-    bronze = read_input(spark, root, "short_volume_bronze")
-    store = RunStore(spark, f"{out_dir}/bronze", SHORT_VOLUME_BRONZE, base=bronze)
-    for run_id in order:
-        apply_run(store, run_id, rows.filter(F.col("run_id") == run_id).select(*BRONZE_COLUMNS))
-    return store.read()
-
-
-def _read_failures(d: DataFrame, max_pages: int) -> DataFrame:
-    w = walked(d).filter((F.col("role") == FAIL) & (F.col("reads_before") < max_pages))
-    return w.select("response_id", *CHAIN, "page_no", "status", "reason", F.col("reads_before").cast("int").alias("pages_before"))

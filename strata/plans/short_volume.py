@@ -7,7 +7,9 @@ is not yet in silver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import session
@@ -30,18 +32,23 @@ def with_parsed_date(df: DataFrame, src: str = "date", dst: str = PARSED) -> Dat
     return df.withColumn(dst, parse_strict_date(src))
 
 
-def to_silver_columns(df: DataFrame, parsed: str = PARSED) -> DataFrame:
+def to_silver_columns(df: DataFrame, parsed: str = PARSED, first: Sequence[str] = ()) -> DataFrame:
     """Derive long volume, computed ratio and ratio gap; project the 18 silver
-    columns in order, with the parsed date as ``date``."""
+    columns in order, with the parsed date as ``date``, behind the columns of ``first``."""
     return (
         df.withColumn("long_volume", long_volume())
         .withColumn("short_volume_ratio_calc", short_ratio())
         .withColumn("short_ratio_diff", ratio_gap())
         .withColumn("date", F.col(parsed))
-        .select(*SILVER_COLUMNS)
+        .select(*first, *SILVER_COLUMNS)
     )
 
 
+def newest_first() -> list[Column]:
+    """The order of a ticker's bronze rows that :func:`latest_rows` takes the first of."""
+    return desc_last([PARSED]) + asc_last(["date", *_TIE_BREAKERS])
+
+
 def latest_rows(bronze: DataFrame) -> DataFrame:
     """Each ticker's newest bronze row (15 columns plus ``parsed_date``).
 
@@ -49,8 +56,7 @@ def latest_rows(bronze: DataFrame) -> DataFrame:
     ticker has no other.  Ties go to the raw date text, then the other
     columns in table order, all ascending with NULLs last.
     """
-    order = desc_last([PARSED]) + asc_last(["date", *_TIE_BREAKERS])
-    return latest_per_key(with_parsed_date(bronze), ["ticker"], order)
+    return latest_per_key(with_parsed_date(bronze), ["ticker"], newest_first())
 
 
 def latest_short_volume(bronze: DataFrame) -> DataFrame:
@@ -101,6 +107,7 @@ __all__ = [
     "latest_rows",
     "latest_short_volume",
     "latest_short_volume_per_ticker",
+    "newest_first",
     "silver_current_state",
     "to_silver_columns",
     "with_parsed_date",

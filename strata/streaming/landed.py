@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from strata import session
 from strata.functions.dates import parse_strict_date
+from strata.plans.silver_history import promoted_by_landed_runs
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_LANDED
 
 KEYS = ["ticker", "date"]
@@ -98,6 +99,19 @@ def insert_new_stream(
     return path
 
 
+def latest_snapshot_stream(
+    spark: SparkSession, landing_dir: str, bronze: DataFrame, silver: DataFrame, out_dir: str, files_per_batch: int | None = 1
+) -> DataFrame:
+    """Silver after each streamed run has promoted its tickers' newest bronze rows.
+
+    The stream finds the rows that runs add to bronze; which of them were a ticker's newest after which run is then
+    worked out over all runs at once.
+    """
+    added = spark.read.schema(SHORT_VOLUME_LANDED).parquet(insert_new_stream(spark, landing_dir, bronze, out_dir, files_per_batch))
+    landed = spark.read.schema(SHORT_VOLUME_LANDED).option("recursiveFileLookup", "true").parquet(landing_dir)
+    return silver.unionByName(promoted_by_landed_runs(bronze, added, landed, silver).drop("run_id"))
+
+
 _ORDER = ["fetched_at", "run_id", "page_no", *BRONZE_COLUMNS]
 _KEPT_STATE = StructType(
     [

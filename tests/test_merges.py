@@ -79,7 +79,7 @@ def test_restart_redoes_an_interrupted_run_without_leftovers(spark, tmp_path):
     store = RunStore(spark, str(tmp_path / "bronze"), SHORT_VOLUME_BRONZE, base=bronze)
     load_landed_runs(store, landed, max_runs=1)
     # A crash after run 2 wrote its rows but before it was committed.
-    store.write_run(2, landed.filter(F.col("run_id") == 2).select(*BRONZE_COLUMNS))
+    store.write(landed.filter(F.col("run_id") == 2).select(*BRONZE_COLUMNS, F.col("run_id").alias("ingest_run")))
     assert store.committed_runs() == {1}
     load_landed_runs(store, landed)
     assert _keys(store.read()) == _keys(ref.read())

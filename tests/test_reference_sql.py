@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audits, loads, market_reports, pages, profiles, short_volume, tickers
+from strata.plans import audits, loads, market_reports, pages, profiles, short_volume, silver_history, tickers
 from tests.conftest import data_root
 from tests.oracle import assert_matches
 
@@ -45,6 +45,9 @@ JOBS = [
     (loads, "run_new_key_counts"),
     (loads, "append_with_schema_check"),
     (loads, "refine_short_volume_silver"),
+    (loads, "save_mode_outcomes"),
+    (audits, "short_volume_restatement_history"),
+    (silver_history, "silver_bronze_mismatches"),
     (pages, "decode_pages"),
     (pages, "rate_limit_retries"),
 ]

@@ -1,8 +1,9 @@
 """Decoding API response bodies with Spark's VARIANT type.
 
-A body is parsed once with ``try_parse_json``: malformed text gives NULL,
+A body is parsed with ``try_parse_json``: malformed text gives NULL,
 and JSON types survive (an integer is BIGINT, ``12.0`` a DECIMAL, ``1e3`` a
-DOUBLE), which plain ``from_json`` with a string schema would blur.
+DOUBLE), which plain ``from_json`` with a string schema would blur.  Of a key
+that an object repeats, the last value counts (a setting of ``session.prepare``).
 """
 
 from __future__ import annotations
@@ -19,8 +20,15 @@ _WS = r"^[ \t\n\r]*"
 
 
 def parse_body(body: str | Column) -> Column:
-    """The body as a VARIANT; NULL for a NULL or malformed body."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a VARIANT; NULL for a NULL or malformed body.
+
+    The parser stops behind the first value.  Only one whole value parses both as the element of a list and as the
+    member of an object, so text behind it shows.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member_of = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    return F.when(member_of.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def body_kind(body: Column, parsed: Column) -> Column:
@@ -36,8 +44,12 @@ def body_kind(body: Column, parsed: Column) -> Column:
 
 def json_type(v: Column) -> Column:
     """Type name of a VARIANT value: OBJECT, ARRAY, STRING, BIGINT,
-    DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON null)..."""
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    DECIMAL, DOUBLE, BOOLEAN, VOID (JSON null)...  An integer too large for
+    BIGINT, which is stored as a decimal of 19 digits or more, is one too."""
+    schema = F.schema_of_variant(v)
+    return F.when(schema.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.lit("BIGINT")).otherwise(
+        F.regexp_extract(schema, r"^([A-Z]+)", 1)
+    )
 
 
 def member(obj: Column, name: str) -> Column:

@@ -17,10 +17,11 @@ from strata.functions.measures import short_ratio
 from strata.operators import profiling
 from strata.operators.latest import latest_per_key
 from strata.operators.ordering import asc_last, desc_last
+from strata.operators.writes import write_overwrite
 from strata.plans.short_volume import DAY, day_rows, with_parsed_date
 from strata.plans.sql_parts import DAY_ROWS_CTE, PARSED_DATE, RATIO
 from strata.schemas import TICKER_LISTING, TICKER_SILVER
-from strata.sources.tables import read_input
+from strata.sources.tables import read_input, read_table
 
 CATEGORY_COLUMNS = ["market", "type", "primary_exchange"]
 FILLED_IDENTIFIERS = ["composite_figi", "share_class_figi"]
@@ -47,9 +48,23 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "ticker_listing")
 
 
-def clean_tickers_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver tickers: the cleaned listing, same rows, eleven columns."""
-    return clean_tickers(_listing(spark, root))
+def write_silver_tickers(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Replace the silver listing and what belongs to it.
+
+    ``tickers`` holds the cleaned rows with a ``<column>_code`` for each categorical column, ``category_dictionary`` the
+    codes' values, ``null_counts`` the missing values before and after cleaning.
+    """
+    encoded, dictionary = encoded_silver_tickers(_listing(spark, root))
+    write_overwrite(encoded, f"{out_dir}/tickers")
+    write_overwrite(dictionary, f"{out_dir}/category_dictionary")
+    write_overwrite(null_counts_tickers(spark, root), f"{out_dir}/null_counts")
+
+
+def clean_tickers_silver(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Silver tickers as written: the cleaned listing, same rows, eleven columns."""
+    out_dir = out_dir or session.fresh_work_dir(spark, "silver-tickers")
+    write_silver_tickers(spark, root, out_dir)
+    return read_table(spark, f"{out_dir}/tickers", TICKER_SILVER)
 
 
 _DUCK_TS = (
@@ -237,11 +252,13 @@ UNION ALL SELECT 'primary_exchange', primary_exchange, count(*) FROM ticker_list
 """
 
 
-def encode_ticker_categories(spark: SparkSession, root: str) -> DataFrame:
+def encode_ticker_categories(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Dictionary of the listing's categorical columns: a 0-based code per
-    distinct non-null value, in code-point order.  See
-    :func:`encoded_silver_tickers` for the per-row codes."""
-    return profiling.category_dictionary(_listing(spark, root), CATEGORY_COLUMNS)
+    distinct non-null value, in code-point order.  The codes of each row are
+    written to silver with it."""
+    out_dir = out_dir or session.fresh_work_dir(spark, "silver-tickers")
+    write_silver_tickers(spark, root, out_dir)
+    return spark.read.schema("column_name string, value string, code int").parquet(f"{out_dir}/category_dictionary")
 
 
 ENCODE_TICKER_CATEGORIES_SQL = """

@@ -15,10 +15,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job assumes: UTC session time and AQE."""
+    """Pin the settings every job assumes: UTC session time, AQE, repeated JSON keys allowed."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Listing a date-partitioned table runs one task per folder by default;
     # a few folders per task keeps the listing job short at any scale.
     spark.conf.set(

@@ -4,8 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from strata import session
 from strata.functions import json_fields as J
 from strata.functions.dates import parse_strict_date, parse_utc_timestamp
+from strata.plans import tickers
 
 
 def test_strict_date(spark):
@@ -32,3 +34,37 @@ def test_json_integer_and_number_typing(spark):
     assert [ints[c] for c in cols] == [12, 12, 12, None, None, None, None, -3, 1000]
     nums = df.select(*[J.json_number(J.member(F.col("v"), c)).alias(c) for c in cols]).first()
     assert [nums[c] for c in cols] == [12.0, 12.0, None, 12.5, None, None, None, None, 1000.0]
+
+
+def test_json_bodies_are_one_whole_value(spark):
+    session.prepare(spark)
+    kinds = {
+        '{"results": []} trailing': "malformed",
+        '{"a": 1, "a": 2}': "object",
+        '{"a": 1}}': "malformed",
+        "1, 2": "malformed",
+        "": "malformed",
+        " null ": "scalar",
+        "[1]": "array",
+    }
+    bodies = spark.createDataFrame([(text,) for text in kinds], "body string")
+    got = bodies.select("body", J.body_kind(F.col("body"), J.parse_body("body"))).collect()
+    assert dict(map(tuple, got)) == kinds
+
+
+def test_large_json_integers_are_integers(spark):
+    numbers = {"12": "BIGINT", "12.0": "DECIMAL", "12345678901234567890": "BIGINT", "1e3": "DOUBLE"}
+    texts = spark.createDataFrame([(text,) for text in numbers], "body string")
+    got = texts.select("body", J.json_type(J.parse_body("body"))).collect()
+    assert dict(map(tuple, got)) == numbers
+
+
+def test_silver_listing_is_written_with_codes(spark, odd, tmp_path):
+    silver = tickers.clean_tickers_silver(spark, odd, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/tickers")
+    values = {(r.column_name, r.value): r.code for r in spark.read.parquet(f"{tmp_path}/category_dictionary").collect()}
+    assert written.count() == silver.count()
+    for row in written.collect():
+        assert row.market_code == values.get(("market", row.market), -1)
+        assert row.type_code == values.get(("type", row.type), -1)
+    assert spark.read.parquet(f"{tmp_path}/null_counts").count() == 23

@@ -30,7 +30,7 @@ from strata.llm.storage import table
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 200_000
 NEVER = float("inf")
 
 
@@ -55,7 +55,7 @@ class Transducer:
         # Scores of a BPE model are ranks: 0, -1, -2, ...; those of a unigram model are not whole numbers.
         self.merging = all(float(c).is_integer() for c in self.rank.values())
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.follows = lru_cache(2**20)(self._follows)
+        self.follows = lru_cache(2**17)(self._follows)
         self.words: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:

@@ -8,15 +8,15 @@ probability.  For a BPE model an arc costs nothing if merging would leave the tw
 are, and is missing if it wouldn't; by this, one path is left, and it is the one that merging yields.
 A text is composed with these machines from left to right, and the path of least cost is kept.
 
-Where no piece goes on past a word's end, a path through a text is made of its words' paths, so these are
-worked out once and kept.
+Where no piece goes on past the end of a run of letters or of other signs, a path through a text is made
+of its runs' paths, so these are worked out once and kept.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -29,11 +29,26 @@ from sentencepiece import SentencePieceProcessor
 from strata.llm.storage import table
 
 SPACE = "▁"
+FIGURES = "²³¹¼½¾"
+# Runs of letters and runs of other signs, each with the spaces in front; then the same without a cut between the two.
+RUN = re.compile(rf"{SPACE}*(?:[^\W\d_{FIGURES}]+|(?:[\W\d_{FIGURES}](?<!{SPACE}))+)|{SPACE}+")
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-KEPT_WORDS = 200_000
+WHOLE = re.compile(".+", re.DOTALL)
+KEPT_RUNS = 500_000
 NEVER = float("inf")
 
 
+class Kept(dict):
+    """What a function gives for each argument, worked out when first asked for."""
+
+    def __init__(self, function: Callable[[str], bytes]) -> None:
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.function(key)
+        return value
+
+
 class Transducer:
     """A compiled SentencePiece model."""
 
@@ -52,11 +67,20 @@ class Transducer:
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in range(len(self.pieces)) if source.is_byte(i)}
         self.unknown = source.unk_id()
         self.longest = max(map(len, self.ids), default=1)
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            lengths.setdefault(piece[:3], {1}).add(len(piece))
+        for start, found in lengths.items():
+            found |= {2} if start[:2] in self.ids else set()
+        # For up to three first characters: how long the pieces are that may begin there, longest first.
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         # Scores of a BPE model are ranks: 0, -1, -2, ...; those of a unigram model are not whole numbers.
         self.merging = all(float(c).is_integer() for c in self.rank.values())
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
+        # The finest cut that goes through no piece.
+        self.cut = next(cut for cut in (RUN, WORD, WHOLE) if all(cut.fullmatch(piece) for piece in self.ids))
         self.follows = lru_cache(2**17)(self._follows)
-        self.words: dict[str, bytes] = {}
+        self.written = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
+        self.runs = Kept(self._ids_of)
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best-ranked neighbours, leftmost first, leaves of a text."""
@@ -79,22 +103,23 @@ class Transducer:
 
     def _only_path(self, text: str) -> list[str]:
         """The one path that arcs leave, tried with long pieces first; no path leads on from ``dead`` places."""
-        rank, follows, size = self.rank, self.follows, len(text)
+        rank, follows, lengths, size = self.rank, self.follows, self.lengths, len(text)
         path: list[str] = []
         dead: set[int] = set()
-        start, end = 0, min(size, self.longest)
+        start, below = 0, size + 1
         while start < size:
-            while end > start:
-                piece = text[start:end]
-                if (piece in rank or end == start + 1) and end not in dead and (not path or follows(path[-1], piece)):
-                    path.append(piece)
-                    start, end = end, min(size, end + self.longest)
-                    break
-                end -= 1
+            for length in lengths.get(text[start : start + 3]) or lengths.get(text[start : start + 2], (1,)):
+                end = start + length
+                if length < below and end <= size and end not in dead:
+                    piece = text[start:end]
+                    if (length == 1 or piece in rank) and (not path or follows(path[-1], piece)):
+                        path.append(piece)
+                        start, below = end, size + 1
+                        break
             else:
                 dead.add(start)
-                end = start - 1
-                start -= len(path.pop())
+                below = len(path.pop())
+                start -= below
         return path
 
     def _cheapest_path(self, text: str) -> list[str]:
@@ -115,34 +140,24 @@ class Transducer:
         return path[::-1]
 
     def _ids_of(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.path(text):
-            number = self.ids.get(piece)
-            if number is not None:
-                ids.append(number)
-            else:
-                ids += [self.byte_ids.get(b, self.unknown) for b in piece.encode()] if self.byte_ids else [self.unknown]
+        return b"".join([self.written.get(piece) or self._bytewise(piece) for piece in self.path(text)])
+
+    def _bytewise(self, character: str) -> bytes:
+        ids = [self.byte_ids.get(b, self.unknown) for b in character.encode()] if self.byte_ids else [self.unknown]
         return np.array(ids, "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids as packed little-endian 32-bit numbers; none for an empty text."""
         if not text:
             return b""
-        line = SPACE + text.replace(" ", SPACE)
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        found = []
-        for word in WORD.findall(line) if self.by_word else [line]:
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.words[word] = self._ids_of(word)
-            found.append(ids)
-        return b"".join(found)
+        if len(self.runs) > KEPT_RUNS:
+            self.runs.clear()
+        return b"".join(map(self.runs.__getitem__, self.cut.findall(SPACE + text.replace(" ", SPACE))))
 
 
 @lru_cache(1)
 def compiled(model: bytes) -> Transducer:
-    """The model's transducer; a worker keeps it, and the words it has seen, from task to task."""
+    """The model's transducer; a worker keeps it, and the runs it has seen, from task to task."""
     return Transducer(model)
 
 
@@ -166,21 +181,29 @@ def _model(docs: DataFrame, model_file: str | None):
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_pieces(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``doc_id, piece_ids`` for every row; ids are little-endian 32-bit numbers.
 
     Null and empty texts have no ids.  ``model_file`` is a SentencePiece model (default:
     ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR`` names); it is read once, here, and sent along.
+    With ``decoded`` a column ``text`` holds what the ids decode to.
     """
     model = _model(docs, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(model.value)
+        decoder = Decoder(transducer)
         for batch in batches:
             ids = [transducer.encode(text.as_py() or "") for text in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["doc_id", "piece_ids"])
+            columns = {"doc_id": batch[0], "piece_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(decoder.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(encode, "doc_id bigint, piece_ids binary")
+    schema = "doc_id bigint, piece_ids binary" + (", text string" if decoded else "")
+    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -198,16 +221,7 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents as SentencePiece ids: how many, their checksum, and that of the text they decode to."""
-    encoded = encode_pieces(table(spark, root, "documents"))
-    model = _model(encoded, None)
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(compiled(model.value))
-        for batch in batches:
-            texts = pa.array([decoder.decode(ids.as_py()) for ids in batch[1]], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "piece_ids", "text"])
-
-    return encoded.mapInArrow(checked, "doc_id bigint, piece_ids binary, text string").select(
+    return encode_pieces(table(spark, root, "documents"), decoded=True).select(
         "doc_id",
         (F.length("piece_ids") / 4).cast("bigint").alias("n_pieces"),
         F.crc32("piece_ids").alias("ids_crc32"),

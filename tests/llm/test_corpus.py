@@ -151,12 +151,24 @@ def test_pieces_match_the_library_and_decode(docs):
     source = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = sentencepiece_codec.encode_pieces(docs.where("length(text) < 20000 or text is null"))
     decoded = {r.doc_id: r.text for r in sentencepiece_codec.decode_pieces(encoded).collect()}
+    assert {r.doc_id: r.text for r in sentencepiece_codec.encode_pieces(docs, decoded=True).collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
     for r in encoded.collect():
         text = TEXTS[r.doc_id] or ""
         assert np.frombuffer(r.piece_ids, "<i4").tolist() == source.encode(text)
         assert decoded[r.doc_id] == text
 
 
+def test_runs_of_odd_signs_have_the_library_s_ids():
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    source = SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        transducer = sentencepiece_codec.Transducer(file.read())
+    for text in ["a_b ½x².", "  .a  b. ", "\n\n a", "x\u0301 é1a", "١٢ab", "a" * 50, "...!!! ", "_ _a", "字a字 字", "😀b"]:
+        assert np.frombuffer(transducer.encode(text), "<i4").tolist() == source.encode(text)
+
+
 def test_language_model_counts_and_likelihood(docs):
     rows = {r.doc_id: r for r in language_model.score_texts(docs.withColumn("learned", F.col("doc_id") % 3 != 0)).collect()}
     tokens = {i: [*(t or "").encode().translate(language_model.LOWER).split(), b""] for i, t in enumerate(TEXTS)}

@@ -34,7 +34,7 @@ FIGURES = "²³¹¼½¾"
 RUN = re.compile(rf"{SPACE}*(?:[^\W\d_{FIGURES}]+|(?:[\W\d_{FIGURES}](?<!{SPACE}))+)|{SPACE}+")
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WHOLE = re.compile(".+", re.DOTALL)
-KEPT_RUNS = 500_000
+KEPT_RUNS = 1_000_000
 NEVER = float("inf")
 
 
@@ -78,7 +78,7 @@ class Transducer:
         self.merging = all(float(c).is_integer() for c in self.rank.values())
         # The finest cut that goes through no piece.
         self.cut = next(cut for cut in (RUN, WORD, WHOLE) if all(cut.fullmatch(piece) for piece in self.ids))
-        self.follows = lru_cache(2**17)(self._follows)
+        self.follows = lru_cache(2**18)(self._follows)
         self.written = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
         self.runs = Kept(self._ids_of)
 

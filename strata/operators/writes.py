@@ -21,11 +21,6 @@ class SchemaMismatch(ValueError):
     """A batch whose column names or types differ from the table's."""
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/")
-    return any(f.replace("file://", "").startswith(prefix.replace("file://", "")) for f in df.inputFiles())
-
-
 def _writer(df: DataFrame, partition_by: Sequence[str] | None):
     if partition_by:
         # Rebalance on the partition columns: files are grouped by value, and
@@ -41,11 +36,11 @@ def write_overwrite(
 ) -> None:
     """Create a table or replace all its rows.
 
-    When the plan reads the table it replaces, the rows are first stored in
-    the checkpoint folder: Spark removes the old files before computing the
-    new ones, which would otherwise leave the table empty.
+    Spark removes a table's old files before it computes the new ones.  So where
+    there is a table, the rows are first stored in the checkpoint folder: they may
+    be read from that table, and if computing them fails, it stays as it was.
     """
-    if _reads_from(df, path):
+    if table_exists(df.sparkSession, path):
         df = df.checkpoint(eager=True)
     _writer(df, partition_by).mode("overwrite").format(fmt).save(path)
 
@@ -118,8 +113,7 @@ def merge_insert_new(
         write_overwrite(batch, path, fmt, partition_by)
         return batch
     target = read_table(spark, path, schema, fmt)
-    new = rows_to_insert(batch, target, keys, condition, null_safe)
-    if _reads_from(new, path):
-        new = new.checkpoint(eager=True)
+    # Stored, as the rows returned would otherwise be sought again in the grown table.
+    new = rows_to_insert(batch, target, keys, condition, null_safe).checkpoint(eager=True)
     _writer(new, partition_by).mode("append").format(fmt).save(path)
     return new

@@ -16,8 +16,9 @@ Options (all strings):
 ``retry_pause``     seconds to wait after HTTP 429 (default 60).
 ``max_retries``     429 retries per URL before giving up (default 5).
 ``timeout``         request timeout in seconds (default 30).
-``on_error``        ``partial`` keeps the rows fetched so far and stops the
-                    chain; ``raise`` fails the task (default ``partial``).
+``on_error``        ``raise`` fails the task when a request fails or its retries
+                    are used up; ``partial`` keeps the rows fetched so far and
+                    stops the chain (default ``raise``).
 ``token_env``       environment variable on the executors holding a bearer
                     token; it is sent only to the seed's own scheme and host.
 ``transport``       ``module:factory``; ``factory(config)`` returns a function
@@ -116,7 +117,7 @@ class RestReader(DataSourceReader):
         self.retry_pause = float(options.get("retry_pause", 60))
         self.max_retries = int(options.get("max_retries", 5))
         self.timeout = float(options.get("timeout", 30))
-        self.on_error = options.get("on_error", "partial")
+        self.on_error = options.get("on_error", "raise")
         self.token_env = options.get("token_env")
         self.transport = options.get("transport")
         self.transport_config = json.loads(options.get("transport_config", "{}"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.merge import rows_to_insert, rows_to_insert_by_run
-from strata.operators.writes import SchemaMismatch, append_checked, merge_insert_new
+from strata.operators.writes import SchemaMismatch, append_checked, merge_insert_new, write_overwrite
 from strata.plans.loads import RunStore, load_landed_runs
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_LANDED
 
@@ -103,3 +103,13 @@ def test_merge_creates_missing_table_then_inserts_only_new(spark, tmp_path):
     merge_insert_new(spark, _bronze(spark, BRONZE), path, SHORT_VOLUME_BRONZE)
     merge_insert_new(spark, _bronze(spark, BRONZE + [("NEW", "2026-02-02")]), path, SHORT_VOLUME_BRONZE)
     assert sorted(r["ticker"] for r in spark.read.parquet(path).collect()) == ["CCC", "NEW", "ZZZ"]
+
+
+def test_failed_overwrite_keeps_the_table(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    write_overwrite(spark.range(3), path)
+    with pytest.raises(Exception, match="broken row"):
+        write_overwrite(spark.range(5).withColumn("id", F.expr("if(id = 4, raise_error('broken row'), id)")), path)
+    assert spark.read.parquet(path).count() == 3
+    write_overwrite(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2

@@ -29,17 +29,19 @@ def decode_responses_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> tuple[str, str]:
     """Land typed short-volume records of readable pages and quarantine the
-    broken responses (non-200 other than 429, NULL or malformed body).
+    broken responses of every endpoint (any status but 200, NULL or malformed
+    body).  A rate-limited answer holds no page, so it is quarantined too.
 
     Two queries share the source; each has its own checkpoint and
     exactly-once file sink, so replays after a restart add nothing.
     Returns the record and quarantine table paths.
     """
     session.prepare(spark)
-    d = decoded(response_stream(spark, landing_dir, files_per_batch).filter(F.col("endpoint") == "short_volume"))
-    recs = typed_records(d).select("response_id", "record_no", *BRONZE_COLUMNS)
-    broken = d.filter(
-        (~F.col("status").isin(200, 429)) | F.col("body_kind").isin("null", "malformed")
+    landed = response_stream(spark, landing_dir, files_per_batch)
+    short_volume = decoded(landed.filter(F.col("endpoint") == "short_volume"))
+    recs = typed_records(short_volume).select("response_id", "record_no", *BRONZE_COLUMNS)
+    broken = decoded(landed).filter(
+        ~F.col("status").eqNullSafe(200) | F.col("body_kind").isin("null", "malformed")
     ).select("response_id", "run_id", "endpoint", "seed", "page_no", "status", "body_kind", "fetched_at")
     rec_path, bad_path = f"{out_dir}/records", f"{out_dir}/quarantine"
     for df, path in ((recs, rec_path), (broken, bad_path)):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import stored, table
 
-STATES, CLASSES, ENDING, PASSES = 6, 4096, 3, 4
+STATES, CLASSES, ENDING, PASSES = 6, 4096, 3, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
 BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**23, 2**15
@@ -184,15 +184,10 @@ def _classes(column) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint16)
 
 
-def train_states(encoded: DataFrame, passes: int = PASSES, first_documents: int = 1000) -> HiddenMarkovModel:
-    """Baum-Welch over all learned documents, from a start fitted to about ``first_documents`` of them."""
+def train_states(encoded: DataFrame, passes: int = PASSES) -> HiddenMarkovModel:
+    """Baum-Welch: every pass reads all learned documents whole."""
     model = HiddenMarkovModel.first_guess()
     learned = encoded.where("learned").select("doc_id", "classes")
-    share = int(min(1.0, first_documents / max(1, learned.count())) * 2**30)
-    picked = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) < share).select("doc_id", F.substring("classes", 1, 2 * 4096).alias("classes"))
-    first = _classes(picked.toPandas().sort_values("doc_id")["classes"])
-    for _ in range(12):
-        model = HiddenMarkovModel(*model.expected_of(first))
     names = [f"state_{i}" for i in range(STATES)]
     for _ in range(passes):
         sent = encoded.sparkSession.sparkContext.broadcast(model)

@@ -181,6 +181,17 @@ def test_language_model_counts_and_likelihood(docs):
         assert rows[i].score < 0
 
 
+def test_training_reads_long_texts_whole(spark):
+    docs = spark.createDataFrame([(0, sentence(1, 5000) + " late" * 3000, True)], "doc_id bigint, text string, learned boolean")
+    encoded = language_model.encode_documents(docs.coalesce(1)).where("words IS NOT NULL")
+    model = language_model.HiddenMarkovModel.first_guess()
+    classes = np.frombuffer(encoded.first().classes, np.uint16)
+    for _ in range(2):
+        model = language_model.HiddenMarkovModel(*model.expected_of(classes))
+    trained = language_model.train_states(encoded, passes=2)
+    assert np.allclose(trained.moves, model.moves) and np.allclose(trained.emits, model.emits)
+
+
 def test_forward_recursion_sums_over_all_state_sequences():
     model = language_model.HiddenMarkovModel.first_guess()
     classes = np.array([5, 7, 9])

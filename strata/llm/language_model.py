@@ -1,31 +1,30 @@
-"""Scoring texts with a hidden Markov model of word endings.
+"""Scoring texts with a hidden Markov model of words.
 
-A word belongs to the class of its last ``ENDING`` bytes, hashed to ``CLASSES``.  The hidden states
-emit classes, and a class emits its words by how often they occur.  The word part
-doesn't depend on the state, so the model's log probability of a text is the classes' likelihood by
-the scaled forward recursion plus a sum over words, and is exact.
+The hidden states follow each other and emit words.  A text's score is its log probability by the
+scaled forward recursion, and is exact.
 
-Texts are encoded once, in blocks, as numbers into each block's own word list.  Word
-counts of the whole corpus come back to a block by joining only those lists, so no task holds the
-vocabulary and a frequent word is one row per block, not one per occurrence.  Baum-Welch training adds up
-expected counts over all training texts; its parameters have a fixed size and are broadcast.
+Texts are encoded once, in blocks, as numbers into each block's own word list.  What the corpus
+knows of a word comes back to a block by joining only those lists, so no task holds the
+vocabulary and a frequent word is one row per block, not one per occurrence.  Baum-Welch training adds
+up expected counts for each word and state over all training texts, and joins them to the blocks
+again for the next pass.  The texts are dealt by block once and stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
+from copy import copy
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strata.llm.storage import stored, table
 
-STATES, CLASSES, ENDING, PASSES = 6, 4096, 3, 16
+STATES, PASSES = 6, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
 BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**23, 2**15
@@ -37,20 +36,29 @@ BLOCK_FIELDS = {
     "doc_id": pa.int64(),
     "learned": pa.bool_(),
     "words": pa.binary(),
-    "classes": pa.binary(),
     "word": pa.binary(),
     "number": pa.int32(),
     "uses": pa.int64(),
 }
 BLOCK_SCHEMA = (
-    "block bigint, doc_id bigint, learned boolean, words binary, classes binary, "
+    "block bigint, doc_id bigint, learned boolean, words binary, "
     "word binary, number int, uses bigint"
 )
 
 
-def word_class(word: str):
-    """The class of a word, as :class:`_Block` assigns it."""
-    return (F.crc32(F.substring(word, -ENDING, ENDING)) % CLASSES).cast("int")
+NAMES = [f"state_{i}" for i in range(STATES)]
+COUNT_SCHEMA = pa.schema([("place", pa.int32()), ("word", pa.binary()), *((name, pa.float64()) for name in NAMES)])
+SCORE_SCHEMA = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("learned", pa.bool_()),
+        ("n_tokens", pa.int64()),
+        ("n_known", pa.int64()),
+        ("train_tokens", pa.int64()),
+        ("base_score", pa.float64()),
+        ("score", pa.float64()),
+    ]
+)
 
 
 class _Block:
@@ -82,13 +90,11 @@ class _Block:
         if not self.docs:
             return
         words = list(self.numbers)
-        classes = np.array([crc32(w[-ENDING:]) % CLASSES for w in words], np.uint16)
         learned = [coded for _, learned, coded in self.docs if learned]
         uses = np.bincount(np.concatenate([*learned, np.empty(0, np.int32)]), minlength=len(words))
         for start in range(0, len(self.docs), 1024):
             ids, learned, coded = zip(*self.docs[start : start + 1024], strict=True)
-            coded_classes = [classes[c].tobytes() for c in coded]
-            yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded], classes=coded_classes)
+            yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded])
         numbers = np.arange(len(words), dtype=np.int32)
         yield self._batch(word=words, number=numbers, uses=uses)
 
@@ -110,26 +116,26 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 
 
 class HiddenMarkovModel:
-    """States that follow each other and emit classes."""
+    """States that follow each other and emit words; ``emits`` has the words of one block."""
 
-    def __init__(self, moves: np.ndarray, emits: np.ndarray) -> None:
-        """Expected counts: ``moves[i, j]`` from state i to j, ``emits[c, i]`` of class c in state i."""
-        emits = emits + 0.01
+    def __init__(self, moves: np.ndarray, totals: np.ndarray, ended: np.ndarray, kinds: int) -> None:
+        """Expected counts: ``moves[i, j]`` from state i to j, ``totals`` of words and ``ended`` of ends of texts in each state."""
         moves = moves + 0.01
         self.moves = moves / moves.sum(axis=1, keepdims=True)
-        self.emits = emits / emits.sum(axis=0)
-        self.usual = emits.sum(axis=0) / emits.sum()
+        self.usual = (totals + 1) / (totals + 1).sum()
         # A text begins where another has ended.
-        ended = emits[crc32(END) % CLASSES]
-        self.start = ended / ended.sum()
+        self.start = (ended + 0.01) / (ended + 0.01).sum()
+        self.all = totals / self.usual + kinds + 1
+        self.emits = np.empty((0, STATES))
 
-    @classmethod
-    def first_guess(cls) -> HiddenMarkovModel:
-        random = np.random.default_rng(1)
-        return cls(np.eye(STATES) * 20 + 1, random.exponential(size=(CLASSES, STATES)))
+    def with_words(self, counts: np.ndarray) -> HiddenMarkovModel:
+        """The model for words with the expected ``counts[w, i]``; each word counts once more, in the states' usual shares."""
+        model = copy(self)
+        model.emits = (counts / self.usual + 1) / self.all
+        return model
 
     def expected(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected ``moves`` and ``emits`` over rows of classes, by the forward-backward recursion."""
+        """Expected ``moves`` and ``emits`` over rows of words, by the forward-backward recursion."""
         size, steps = stretches.shape
         seen = self.emits[stretches.T]
         forward, scale = np.empty((steps, size, STATES)), np.empty((steps, size, 1))
@@ -146,16 +152,16 @@ class HiddenMarkovModel:
             later = after @ self.moves.T
         forward[0] *= later
         flat = stretches.T.ravel()
-        emits = [np.bincount(flat, forward[:, :, i].ravel(), CLASSES) for i in range(STATES)]
+        emits = [np.bincount(flat, forward[:, :, i].ravel(), len(self.emits)) for i in range(STATES)]
         return moves * self.moves, np.stack(emits, axis=1)
 
-    def expected_of(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expected_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same over a row of texts, cut into stretches."""
-        moves, emits = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
-        whole = len(classes) // STRETCH * STRETCH
-        parts = [classes[i : i + 2048 * STRETCH] for i in range(0, whole, 2048 * STRETCH)]
+        moves, emits = np.zeros((STATES, STATES)), np.zeros_like(self.emits)
+        whole = len(words) // STRETCH * STRETCH
+        parts = [words[i : i + 2048 * STRETCH] for i in range(0, whole, 2048 * STRETCH)]
         parts = [part[: len(part) // STRETCH * STRETCH].reshape(-1, STRETCH) for part in parts]
-        for part in [*parts, classes[whole:].reshape(1, -1)]:
+        for part in [*parts, words[whole:].reshape(1, -1)]:
             if part.size:
                 more_moves, more_emits = self.expected(part)
                 moves += more_moves
@@ -163,7 +169,7 @@ class HiddenMarkovModel:
         return moves, emits
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The log probability of each text's classes, by the scaled forward recursion over all texts at once."""
+        """The log probability of each text's words, by the scaled forward recursion over all texts at once."""
         lengths = np.array([len(t) for t in texts])
         order = np.argsort(-lengths, kind="stable")
         flat = np.concatenate([texts[i] for i in order])
@@ -180,34 +186,69 @@ class HiddenMarkovModel:
         return back
 
 
-def _classes(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint16)
+def _by_number(words: pa.Table, names: list[str]) -> np.ndarray:
+    """Columns of a block's word list as an array whose rows are the words' numbers."""
+    values = np.empty((len(words), len(names)))
+    values[words["number"].to_numpy()] = np.stack([words[name].to_numpy() for name in names], axis=1)
+    return values
+
+
+def _first_guess(counts: DataFrame) -> DataFrame:
+    """Each word's count, dealt to the states at random but alike in every run."""
+    draws = [F.pmod(F.xxhash64("word", F.lit(i)), F.lit(2**30)) for i in range(STATES)]
+    parts = [-F.log((draw + 0.5) / 2**30) for draw in draws]
+    shares = counts.select("word", "count", F.array(*parts).alias("parts"))
+    whole = F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
+    return shares.select("word", *(F.col("count") * F.col("parts")[i] / whole for i in range(STATES))).toDF("word", *NAMES)
+
+
+def _model(moves: np.ndarray, emitted: DataFrame, kinds: int) -> HiddenMarkovModel:
+    ended = [F.sum(F.when(F.length("word") == len(END), F.col(name))) for name in NAMES]
+    sums = np.array([x or 0.0 for x in emitted.agg(*(F.sum(name) for name in NAMES), *ended).first()])
+    return HiddenMarkovModel(moves, sums[:STATES], sums[STATES:], kinds)
+
+
+def _looked_up(words: DataFrame, known: DataFrame) -> DataFrame:
+    """The blocks' word lists with what is known of each word; zeros for a word not learned."""
+    return words.join(known, "word", "left").na.fill(0).withColumnRenamed("block", "home").groupBy("home")
 
 
-def train_states(encoded: DataFrame, passes: int = PASSES) -> HiddenMarkovModel:
-    """Baum-Welch: every pass reads all learned documents whole."""
-    model = HiddenMarkovModel.first_guess()
-    learned = encoded.where("learned").select("doc_id", "classes")
-    names = [f"state_{i}" for i in range(STATES)]
+def _expecting(model: HiddenMarkovModel):
+    """Expected counts of a block's texts, as rows for :data:`COUNT_SCHEMA`: one per state, then one per word."""
+
+    def expected(texts: pa.Table, words: pa.Table) -> pa.Table:
+        if not len(texts):
+            return COUNT_SCHEMA.empty_table()
+        coded = np.frombuffer(b"".join(texts["words"].to_pylist()), np.int32)
+        moves, emits = model.with_words(_by_number(words, NAMES)).expected_of(coded)
+        numbers = words["number"].to_numpy()
+        used = emits[numbers].sum(axis=1) > 0
+        names = [*[None] * STATES, *words["word"].filter(pa.array(used)).to_pylist()]
+        places = pa.array([*range(STATES), *[None] * int(used.sum())], pa.int32())
+        columns = np.concatenate([moves, emits[numbers[used]]]).T.copy()
+        return pa.Table.from_arrays([places, pa.array(names, pa.binary()), *map(pa.array, columns)], schema=COUNT_SCHEMA)
+
+    return expected
+
+
+def train_states(texts: DataFrame, words: DataFrame, counts: DataFrame, passes: int = PASSES) -> tuple[HiddenMarkovModel, DataFrame]:
+    """Baum-Welch: every pass reads all learned documents whole.
+
+    Returns the model and the expected counts ``word, state_0, ...`` of all learned words.
+    """
+    kinds = counts.count()
+    emitted = _first_guess(counts)
+    model = _model(np.eye(STATES) * 20 + 1, emitted, kinds)
+    learned = texts.where("learned").select("block", "words").groupBy("block")
     for _ in range(passes):
-        sent = encoded.sparkSession.sparkContext.broadcast(model)
-
-        def expected(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            moves, emits = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
-            for batch in batches:
-                for start in range(0, len(batch), 1024):
-                    more_moves, more_emits = sent.value.expected_of(_classes(batch[1][start : start + 1024].to_pylist()))
-                    moves += more_moves
-                    emits += more_emits
-            rows = np.concatenate([moves, emits])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, rows.T.copy())], ["place", *names])
-
-        counts = learned.mapInArrow(expected, ", ".join(["place bigint", *(f"{name} double" for name in names)]))
-        rows = counts.groupBy("place").agg(*(F.sum(name) for name in names)).toPandas()
-        if len(rows):
-            rows = rows.sort_values("place").to_numpy()[:, 1:]
-            model = HiddenMarkovModel(rows[:STATES], rows[STATES:])
-    return model
+        found = learned.cogroup(_looked_up(words, emitted)).applyInArrow(_expecting(model), from_arrow_schema(COUNT_SCHEMA))
+        found = stored(found.groupBy("place", "word").agg(*(F.sum(name).alias(name) for name in NAMES)), "expected-counts")
+        moves = np.zeros((STATES, STATES))
+        for row in found.where("place IS NOT NULL").collect():
+            moves[row.place] = row[2:]
+        emitted = found.where("word IS NOT NULL").drop("place")
+        model = _model(moves, emitted, kinds)
+    return model, emitted
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -219,42 +260,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     A word outside the training texts has the chance of one seen once less than never, in both scores.
     """
     encoded = stored(encode_documents(docs), "encoded-texts")
-    texts, words = encoded.where("words IS NOT NULL"), encoded.where("word IS NOT NULL")
+    words = encoded.where("word IS NOT NULL").select("block", "number", "word", "uses")
     counts = stored(words.groupBy("word").agg(F.sum("uses").alias("count")).where("count > 0"), "word-counts")
-    by_class = counts.groupBy(word_class("word")).agg(F.sum("count"), F.count(F.lit(1))).collect()
-    in_class = np.zeros((2, CLASSES))
-    for row in by_class:
-        in_class[:, row[0]] = row[1:]
-    tokens, kinds = in_class.sum(axis=1)
-    sent = docs.sparkSession.sparkContext.broadcast((train_states(texts), in_class))
-
-    def score(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        model, in_class = sent.value
-        count, word_class = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        count[words["number"]], word_class[words["number"]] = words["count"], words["class"]
+    words = words.drop("uses")
+    tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    # Dealt by block once, for all passes.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = encoded.where("words IS NOT NULL").select("block", "doc_id", "learned", "words")
+    texts = texts.repartition(partitions, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
+    model, emitted = train_states(texts, words, counts)
+
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        values = _by_number(words, ["count", *NAMES])
+        count = values[:, 0]
         alone = np.log10((count + 1) / (tokens + kinds + 1))
-        given_class = np.log10((count + 1) / (in_class.sum(axis=0) + 1)[word_class])
-        coded = [np.frombuffer(w, np.int32) for w in texts["words"]]
-        likelihoods = model.log_likelihoods([word_class[c] for c in coded]) / np.log(10)
-        return pd.DataFrame(
-            {
-                "doc_id": texts["doc_id"],
-                "learned": texts["learned"],
-                "n_tokens": [len(c) for c in coded],
-                "n_known": [np.count_nonzero(count[c]) for c in coded],
-                "train_tokens": int(tokens),
-                "base_score": [alone[c].sum() for c in coded],
-                "score": likelihoods + [given_class[c].sum() for c in coded],
-            }
-        )
-
-    looked_up = words.select("block", "number", "word").join(counts, "word", "left")
-    looked_up = looked_up.select(F.col("block").alias("home"), "number", word_class("word").alias("class"), F.coalesce("count", F.lit(0)).alias("count"))
-    blocks = texts.select("block", "doc_id", "learned", "words").groupBy("block")
-    return blocks.cogroup(looked_up.groupBy("home")).applyInPandas(
-        score,
-        "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-    )
+        coded = [np.frombuffer(w, np.int32) for w in texts["words"].to_pylist()]
+        columns = [
+            texts["doc_id"],
+            texts["learned"],
+            [len(c) for c in coded],
+            [np.count_nonzero(count[c]) for c in coded],
+            [tokens] * len(coded),
+            [alone[c].sum() for c in coded],
+            model.with_words(values[:, 1:]).log_likelihoods(coded) / np.log(10),
+        ]
+        return pa.table(dict(zip(SCORE_SCHEMA.names, columns, strict=True)), schema=SCORE_SCHEMA)
+
+    known = _looked_up(words, counts.join(emitted, "word"))
+    scores = stored(texts.groupBy("block").cogroup(known).applyInArrow(score, from_arrow_schema(SCORE_SCHEMA)), "scores")
+    texts.unpersist()
+    return scores
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

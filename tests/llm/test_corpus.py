@@ -183,22 +183,43 @@ def test_language_model_counts_and_likelihood(docs):
 
 def test_training_reads_long_texts_whole(spark):
     docs = spark.createDataFrame([(0, sentence(1, 5000) + " late" * 3000, True)], "doc_id bigint, text string, learned boolean")
-    encoded = language_model.encode_documents(docs.coalesce(1)).where("words IS NOT NULL")
-    model = language_model.HiddenMarkovModel.first_guess()
-    classes = np.frombuffer(encoded.first().classes, np.uint16)
+    encoded = language_model.encode_documents(docs.coalesce(1))
+    texts, words = encoded.where("words IS NOT NULL"), encoded.where("word IS NOT NULL").select("block", "number", "word")
+    counts = encoded.where("word IS NOT NULL").selectExpr("word", "uses AS count")
+    coded = np.frombuffer(texts.first().words, np.int32)
+    order = [bytes(r.word) for r in words.orderBy("number").collect()]
+
+    def trained(passes):
+        model, emitted = language_model.train_states(texts, words, counts, passes)
+        found = {bytes(r.word): r[1:] for r in emitted.collect()}
+        return model, np.array([found[w] for w in order])
+
+    model, emits = trained(0)
     for _ in range(2):
-        model = language_model.HiddenMarkovModel(*model.expected_of(classes))
-    trained = language_model.train_states(encoded, passes=2)
-    assert np.allclose(trained.moves, model.moves) and np.allclose(trained.emits, model.emits)
+        moves, emits = model.with_words(emits).expected_of(coded)
+        model = language_model.HiddenMarkovModel(moves, emits.sum(axis=0), emits[order.index(b"")], len(order))
+    got, got_emits = trained(2)
+    assert np.allclose(got.moves, model.moves) and np.allclose(got_emits, emits)
+    assert got_emits.sum() == pytest.approx(len(coded))
+
+
+def test_states_tell_words_with_one_ending_apart(spark):
+    # Made up for the test: two words with the same ending, each in long runs.
+    rows = [(i, "sending " * 40 + "landing " * 40, i < 30) for i in range(40)]
+    scores = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, learned boolean")).collect()
+    assert all(r.score > 0.5 * r.base_score for r in scores)
 
 
 def test_forward_recursion_sums_over_all_state_sequences():
-    model = language_model.HiddenMarkovModel.first_guess()
-    classes = np.array([5, 7, 9])
+    random = np.random.default_rng(1)
+    counts = random.exponential(size=(10, language_model.STATES))
+    moves = random.exponential(size=(language_model.STATES, language_model.STATES))
+    model = language_model.HiddenMarkovModel(moves, counts.sum(axis=0), counts[0], 10).with_words(counts)
+    words = np.array([5, 7, 9])
     chance = model.start
-    for c in classes:
-        chance = (chance @ model.moves) * model.emits[c]
-    assert model.log_likelihoods([classes, classes[:1]])[0] == pytest.approx(np.log(chance.sum()))
+    for w in words:
+        chance = (chance @ model.moves) * model.emits[w]
+    assert model.log_likelihoods([words, words[:1]])[0] == pytest.approx(np.log(chance.sum()))
 
 
 def test_toxicity_on_held_out_texts(spark):

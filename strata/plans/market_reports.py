@@ -305,7 +305,7 @@ def short_ratio_anomaly_flags(
     deviation (MAD) of its day-row ratios, both from mergeable quantile
     sketches, so a long history is reduced map-side rather than in one task.
     ``score`` is the robust z-score ``|ratio - median| / (1.4826 * MAD)``, where
-    the deviation counts as ``least_deviation`` at least, so a ticker whose ratio
+    a deviation of zero counts as ``least_deviation``, so a ticker whose ratio
     hardly ever moves is scored too; a day is flagged when its score exceeds ``threshold``.  Every day row is returned with its
     score so the cut can be moved without refitting.
     """
@@ -326,7 +326,7 @@ def short_ratio_anomaly_flags(
         "score",
         F.try_divide(
             F.abs(F.col("short_volume_ratio") - F.col("median_ratio")),
-            F.greatest(F.col("mad_ratio"), F.lit(least_deviation)) * F.lit(1.4826),
+            F.when(F.col("mad_ratio") == 0, F.lit(least_deviation)).otherwise(F.col("mad_ratio")) * F.lit(1.4826),
         ),
     )
     flagged = F.col("score") > threshold

@@ -8,9 +8,8 @@ run again from its input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.llm.exact_dedup import exact_duplicates, keep_listed
+from strata.llm.exact_dedup import exact_duplicates, keep_one_of_each, numbered
 from strata.llm.packing import pack_documents
 from strata.llm.pii import redact_pii
 from strata.llm.simhash import near_duplicates
@@ -25,13 +24,16 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
-    return keep_listed(docs, exact_duplicates(docs))
+    docs = numbered(docs)
+    copies = exact_duplicates(docs, id_col="row_number")
+    return keep_one_of_each(docs, copies.selectExpr("doc_id AS row_number", "keep_id AS group"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group of near duplicates."""
-    groups = near_duplicates(docs)
-    return keep_listed(docs, groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    docs = numbered(docs)
+    copies = near_duplicates(docs, id_col="row_number")
+    return keep_one_of_each(docs, copies.selectExpr("doc_id AS row_number", "component_id AS group"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

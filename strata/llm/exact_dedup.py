@@ -111,6 +111,24 @@ def keep_listed(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_number`` that no two rows share, whatever their ids."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+
+
+def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row of :func:`numbered` ``docs`` for each group: the one with the smallest id, null ids last.
+
+    ``groups`` has ``row_number, group`` for every row.  Rows are told apart by their number, so a
+    repeated or missing id takes no other row along.
+    """
+    groups = stored(groups.join(docs.select("row_number", "doc_id"), "row_number"), "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    first = groups.groupBy("group").agg(F.min_by("row_number", order).alias("row_number"))
+    dropped = stored(groups.join(first, "row_number", "left_anti").select("row_number"), "dropped")
+    return docs.join(dropped, "row_number", "left_anti").drop("row_number")
+
+
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the id of the equal text that stays, and the number of copies."""
     return exact_duplicates(table(spark, root, "documents"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import embedding_dedup, exact_dedup, language_model, packing, pii, sentencepiece_codec, sharding, simhash, toxicity, url_filter
 
 WORDS = "the of and to in that was his with her for had not at on but from they which all".split()
@@ -51,6 +52,17 @@ def test_exact_duplicates_match_grouping_by_text(docs):
     assert {r.doc_id for r in kept.collect()} == {min(g) for g in groups.values()}
 
 
+def test_copies_go_by_row_where_ids_are_missing_or_repeated(spark):
+    # Made up for the test: ids that are null or stand for two texts.
+    a, b, c, d, e = (sentence(100 + i, 60) for i in range(5))
+    rows = [(None, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, e), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    want = {(1, a), (None, b), (2, c), (3, d), (4, e)}
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert len(kept) == len(want) and set(kept) == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0

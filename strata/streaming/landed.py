@@ -1,235 +1,140 @@
 """Landed short-volume records as a stream.
 
-* :func:`insert_new_stream` - the insert-only merge as a stream: a landed
-  row is added when bronze lacks its (ticker, date) and no earlier run
-  carried it.  The "seen keys" live in the state store
-  (``applyInPandasWithState``), bronze's own keys are matched with a
-  stream-static anti join, and NULL keys always pass.  No watermark: late
-  rows are kept however old their date.
-* :func:`daily_totals_stream` - daily market totals counting each
-  (ticker, date) once at its first arrival.  Per-key state holds the kept
-  row; each batch emits signed deltas, so late or out-of-order arrivals
-  correct old days and the totals are the sums of the deltas.
+Each job takes in what has landed since it last ran and brings its tables up to date (see :mod:`strata.streaming.tables`):
+
+* :func:`insert_new_stream`: rows that the insert-only merge adds to bronze.
+* :func:`latest_snapshot_stream`: the same, and the silver rows that each run promotes.
+* :func:`daily_totals_stream`: market totals that count each (ticker, date) once, at its first arrival.
+* :func:`corrected_history_stream`: the newest figures of every ticker and trading day.
+
+No row is dropped for lateness.  What was seen before is read from the tables themselves, so there is no state that could be
+lost apart from them, and all work is done by joins and aggregates.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from strata import session
 from strata.functions.dates import parse_strict_date
+from strata.operators.latest import latest_per_key
+from strata.operators.merge import rows_to_insert_by_run
+from strata.operators.ordering import asc_last, desc_last
+from strata.plans.loads import RUN_RANK, run_order, with_run_rank
+from strata.plans.short_volume import PARSED, to_silver_columns, with_parsed_date
 from strata.plans.silver_history import promoted_by_landed_runs
-from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_LANDED
+from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_LANDED, SHORT_VOLUME_SILVER
+from strata.streaming.tables import StreamedTables
 
 KEYS = ["ticker", "date"]
-_LANDED_NAMES = SHORT_VOLUME_LANDED.fieldNames()
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Landed records as a stream; by default one file (one run) per batch."""
+def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed records as a stream over all folders below ``landing_dir``."""
     reader = spark.readStream.schema(SHORT_VOLUME_LANDED).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir).select(*SHORT_VOLUME_LANDED.fieldNames())
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-_SEEN_STATE = StructType([StructField("first_run", LongType())])
+def _rows_for_bronze(landed: DataFrame, bronze: DataFrame, added: DataFrame) -> DataFrame:
+    """New rows that run-by-run merges insert into ``bronze``, grown before by ``added``.
 
-
-def _first_run_wins(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass a key's rows of the first run that carries the key, in whichever batches they come."""
-    rows = pd.concat([*batches])
-    if state.exists:
-        (first_run,) = state.get
-    else:
-        first_run = int(rows.sort_values(["fetched_at", "run_id"])["run_id"].iloc[0])
-        state.update((first_run,))
-    yield rows.loc[rows["run_id"] == first_run, _LANDED_NAMES]
+    A run may still arrive in parts: further rows of a key go with the run that brought it first.
+    """
+    brought = added.select(*KEYS, F.col("run_id").alias("first_run")).distinct()
+    same_key = (landed["ticker"] == brought["ticker"]) & (landed["date"] == brought["date"])
+    rest = landed.join(brought, same_key & (landed["run_id"] != brought["first_run"]), "left_anti")
+    ranked = with_run_rank(rest, run_order(landed))
+    return rows_to_insert_by_run(ranked, bronze, RUN_RANK)
 
 
 def insert_new_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    bronze: DataFrame,
-    out_dir: str,
-    files_per_batch: int | None = 1,
-) -> str:
-    """Stream landed runs into the rows an insert-only merge adds to
-    ``bronze``; returns the path of the added rows (with lineage columns).
-
-    Runs must arrive in order, as with the run-by-run merge. A run may be
-    spread over several files and batches, and a batch may hold several runs.
+    spark: SparkSession, landing_dir: str, bronze: DataFrame, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """All rows (with lineage columns) that landed runs have added to ``bronze`` so far.
+
+    A row is added when bronze lacks its (ticker, date) and no earlier run brought it; rows without a ticker or date always are.
+    Of the runs that have landed since the last call, those fetched first go first.
     """
     session.prepare(spark)
-    stream = landed_stream(spark, landing_dir, files_per_batch)
-    keyed = F.col("ticker").isNotNull() & F.col("date").isNotNull()
-    bronze_keys = bronze.select(*KEYS).filter(keyed).distinct()
-    fresh = stream.filter(keyed).join(bronze_keys, KEYS, "left_anti")
-    first = fresh.groupBy(*KEYS).applyInPandasWithState(
-        _first_run_wins,
-        SHORT_VOLUME_LANDED,
-        _SEEN_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    tables = StreamedTables(spark, out_dir, {"bronze": SHORT_VOLUME_LANDED})
+    tables.update(
+        landed_stream(spark, landing_dir, files_per_batch),
+        lambda landed, add: add("bronze", _rows_for_bronze(landed, bronze, tables.read("bronze"))),
     )
-    unkeyed = stream.filter(~keyed)
-    added = first.select(*SHORT_VOLUME_LANDED.fieldNames()).unionByName(unkeyed)
-    path = f"{out_dir}/added"
-    q = (
-        added.writeStream.format("parquet")
-        .option("checkpointLocation", f"{path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    _run(q)
-    return path
+    return tables.read("bronze")
 
 
 def latest_snapshot_stream(
-    spark: SparkSession, landing_dir: str, bronze: DataFrame, silver: DataFrame, out_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, landing_dir: str, bronze: DataFrame, silver: DataFrame, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Silver after each streamed run has promoted its tickers' newest bronze rows.
+    """Silver after each landed run has extended bronze and promoted its tickers' newest bronze rows.
 
-    The stream finds the rows that runs add to bronze; which of them were a ticker's newest after which run is then
-    worked out over all runs at once.
+    The stream writes both tables, ``bronze`` and ``silver`` under ``out_dir``, and enters them in one step, so silver never
+    lacks what bronze already has.  Land a run as a whole: a part that comes after a call is treated as a run of its own.
     """
-    added = spark.read.schema(SHORT_VOLUME_LANDED).parquet(insert_new_stream(spark, landing_dir, bronze, out_dir, files_per_batch))
-    landed = spark.read.schema(SHORT_VOLUME_LANDED).option("recursiveFileLookup", "true").parquet(landing_dir)
-    return silver.unionByName(promoted_by_landed_runs(bronze, added, landed, silver).drop("run_id"))
-
-
-_ORDER = ["fetched_at", "run_id", "page_no", *BRONZE_COLUMNS]
-_KEPT_STATE = StructType(
-    [
-        StructField("rank", StringType()),
-        StructField("day", DateType()),
-        StructField("short_volume", LongType()),
-        StructField("total_volume", LongType()),
-    ]
-)
-_DELTA = StructType(
-    [
-        StructField("day", DateType()),
-        StructField("d_tickers", LongType()),
-        StructField("d_short", LongType()),
-        StructField("d_short_n", LongType()),
-        StructField("d_total", LongType()),
-        StructField("d_total_n", LongType()),
-    ]
-)
-
-
-def _rank_key(row) -> tuple:
-    """Sort key of a row: columns in arrival order, NULLs last."""
-    out = []
-    for c in _ORDER:
-        v = row[c]
-        if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-            out.append((1, 0))
-        elif isinstance(v, pd.Timestamp):
-            out.append((0, int(v.value // 1000)))
-        elif hasattr(v, "item"):
-            out.append((0, v.item()))
-        else:
-            out.append((0, v))
-    return tuple(out)
-
-
-def _encode(key: tuple) -> str:
-    return json.dumps(key)
-
-
-def _decode(text: str) -> tuple:
-    return tuple(tuple(part) for part in json.loads(text))
-
-
-def _contrib(short, total, sign: int) -> dict:
-    short_ok = short is not None and not pd.isna(short)
-    total_ok = total is not None and not pd.isna(total)
-    return {
-        "d_tickers": sign,
-        "d_short": sign * int(short) if short_ok else 0,
-        "d_short_n": sign if short_ok else 0,
-        "d_total": sign * int(total) if total_ok else 0,
-        "d_total_n": sign if total_ok else 0,
-    }
-
-
-def _keep_first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest-arriving row of a (ticker, date); emit the change of
-    that day's totals when the kept row changes."""
-    best, best_rank = None, None
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            r = _rank_key(row)
-            if best_rank is None or r < best_rank:
-                best, best_rank = row, r
-    if best is None:
-        return
-    deltas = []
-    if state.exists:
-        old_rank, old_day, old_short, old_total = state.get
-        if best_rank >= _decode(old_rank):
-            return
-        deltas.append({"day": old_day, **_contrib(old_short, old_total, -1)})
-    deltas.append({"day": best["day"], **_contrib(best["short_volume"], best["total_volume"], 1)})
-    state.update((_encode(best_rank), best["day"], _none(best["short_volume"]), _none(best["total_volume"])))
-    yield pd.DataFrame(deltas, columns=_DELTA.fieldNames())
-
-
-def _none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def daily_totals_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = 1
-) -> str:
-    """Stream landed rows into a changelog of daily totals; returns its path.
-    Read it with :func:`daily_totals`."""
     session.prepare(spark)
-    stream = landed_stream(spark, landing_dir, files_per_batch).withColumn("day", parse_strict_date("date"))
-    rows = stream.filter(F.col("ticker").isNotNull() & F.col("day").isNotNull())
-    deltas = rows.groupBy("ticker", "date").applyInPandasWithState(
-        _keep_first_arrival, _DELTA, _KEPT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    path = f"{out_dir}/daily_deltas"
-    q = (
-        deltas.writeStream.format("parquet")
-        .option("checkpointLocation", f"{path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    _run(q)
-    return path
-
-
-def daily_totals(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current daily totals from the changelog (sums of the deltas)."""
-    d = spark.read.schema(_DELTA).parquet(changelog)
-    agg = d.groupBy("day").agg(
-        F.sum("d_tickers").alias("tickers"),
-        F.sum("d_short").alias("s"),
-        F.sum("d_short_n").alias("sn"),
-        F.sum("d_total").alias("t"),
-        F.sum("d_total_n").alias("tn"),
-    )
-    return agg.filter(F.col("tickers") > 0).select(
-        F.col("day").alias("date"),
-        "tickers",
-        F.when(F.col("sn") > 0, F.col("s")).alias("short_volume"),
-        F.when(F.col("tn") > 0, F.col("t")).alias("total_volume"),
+    tables = StreamedTables(spark, out_dir, {"bronze": SHORT_VOLUME_LANDED, "silver": SHORT_VOLUME_SILVER})
+
+    def refine(landed: DataFrame, add) -> None:
+        before, promoted = tables.read("bronze"), silver.unionByName(tables.read("silver"))
+        added = add("bronze", _rows_for_bronze(landed, bronze, before))
+        held = bronze.select(*BRONZE_COLUMNS).unionByName(before.select(*BRONZE_COLUMNS))
+        add("silver", promoted_by_landed_runs(held, added, landed, promoted))
+
+    tables.update(landed_stream(spark, landing_dir, files_per_batch), refine)
+    return silver.unionByName(tables.read("silver"))
+
+
+def _keep_best(tables: StreamedTables, name: str, arriving: DataFrame, keys: Sequence[str], order: list[Column], earliest: bool) -> None:
+    """Add each key's first row under ``order`` to a table, unless a row there was fetched before (or, if not ``earliest``, after) it.
+
+    The order starts with the time of the fetch; rows fetched at one time are told apart when the table is read.
+    """
+
+    def change(landed: DataFrame, add) -> None:
+        best = latest_per_key(with_parsed_date(landed).where(F.col("ticker").isNotNull() & F.col(PARSED).isNotNull()), keys, order)
+        held = with_parsed_date(tables.read(name))
+        held = held.groupBy(*keys).agg((F.min if earliest else F.max)("fetched_at").alias("held_at"))
+        better = F.col("fetched_at") <= F.col("held_at") if earliest else F.col("fetched_at") >= F.col("held_at")
+        add(name, best.join(held, list(keys), "left").where(F.col("held_at").isNull() | better))
+
+    tables.update(arriving, change)
+
+
+def daily_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Per trading day the tickers that reported and their summed volumes, from the first arrival of each (ticker, date).
+
+    Late rows count for their old day, and a row fetched earlier than the one counted takes its place.
+    """
+    session.prepare(spark)
+    tables = StreamedTables(spark, out_dir, {"first_arrivals": SHORT_VOLUME_LANDED})
+    order = asc_last(["fetched_at", "run_id", "page_no", *BRONZE_COLUMNS])
+    _keep_best(tables, "first_arrivals", landed_stream(spark, landing_dir, files_per_batch), KEYS, order, earliest=True)
+    firsts = latest_per_key(tables.read("first_arrivals"), KEYS, order)
+    return firsts.groupBy(parse_strict_date("date").alias("date")).agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.sum("short_volume").alias("short_volume"),
+        F.sum("total_volume").alias("total_volume"),
     )
+
+
+def corrected_history_stream(
+    spark: SparkSession, landing_dir: str, bronze: DataFrame, out_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One silver row for every ticker and trading day, with the figures fetched last; ``bronze`` stands in where nothing has landed.
+
+    The whole row wins: figures that it lacks aren't filled from older ones.  The order in which runs land makes no difference.
+    """
+    session.prepare(spark)
+    tables = StreamedTables(spark, out_dir, {"corrections": SHORT_VOLUME_LANDED})
+    order = desc_last(["fetched_at", "run_id", "page_no"]) + asc_last(BRONZE_COLUMNS)
+    keys = ["ticker", PARSED]
+    _keep_best(tables, "corrections", landed_stream(spark, landing_dir, files_per_batch), keys, order, earliest=False)
+    rows = tables.read("corrections").unionByName(bronze.select(*BRONZE_COLUMNS), allowMissingColumns=True)
+    dated = with_parsed_date(rows).where(F.col("ticker").isNotNull() & F.col(PARSED).isNotNull())
+    return to_silver_columns(latest_per_key(dated, keys, order))

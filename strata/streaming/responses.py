@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from strata import session
 from strata.plans.pages import decoded, typed_records
 from strata.schemas import API_RESPONSES, BRONZE_COLUMNS
+from strata.streaming.tables import StreamedTables, run_to_end
 
 
 def response_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,12 +21,6 @@ def response_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir).select(*API_RESPONSES.fieldNames())
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def decode_responses_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> tuple[str, str]:
@@ -45,25 +41,31 @@ def decode_responses_stream(
     ).select("response_id", "run_id", "endpoint", "seed", "page_no", "status", "body_kind", "fetched_at")
     rec_path, bad_path = f"{out_dir}/records", f"{out_dir}/quarantine"
     for df, path in ((recs, rec_path), (broken, bad_path)):
-        q = (
-            df.writeStream.format("parquet")
-            .option("checkpointLocation", f"{path}/_checkpoint")
-            .trigger(availableNow=True)
-            .start(path)
-        )
-        _run(q)
+        run_to_end(df, path)
     return rec_path, bad_path
 
 
-def run_metrics_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, name: str, files_per_batch: int | None = None
-) -> str:
-    """Running totals per (run, endpoint): responses, readable pages,
-    failures, rate-limited answers, records and the fetch-time span.
+_METRICS = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("endpoint", StringType()),
+        *[StructField(name, LongType()) for name in ("responses", "readable", "failed", "rate_limited", "records")],
+        StructField("first_fetched_at", TimestampType()),
+        StructField("last_fetched_at", TimestampType()),
+    ]
+)
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("responses", "readable", "failed", "rate_limited", "records")]
+    span = F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at")
+    return parts.groupBy("run_id", "endpoint").agg(*counts, *span)
 
-    A streaming aggregation (state per run and endpoint) in complete mode;
-    the result table is named ``name``.  One row per run and endpoint, so
-    the table stays small however many responses arrive.
+
+def run_metrics_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Totals per (run, endpoint) so far: responses, readable pages, failures, rate-limited answers, records and the fetch-time span.
+
+    The stream keeps a few numbers of each response, and each step adds their sums to the table ``run_metrics``.
     """
     session.prepare(spark)
     d = decoded(response_stream(spark, landing_dir, files_per_batch))
@@ -71,22 +73,20 @@ def run_metrics_stream(
     failed = (~F.col("status").isin(200, 429)) | (
         (F.col("status") == 200) & F.col("body_kind").isin("null", "malformed")
     )
-    agg = d.groupBy("run_id", "endpoint").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(readable).alias("readable"),
-        F.count_if(failed).alias("failed"),
-        F.count_if(F.col("status") == 429).alias("rate_limited"),
-        F.coalesce(F.sum(F.when(readable, F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-    )
-    q = (
-        agg.writeStream.outputMode("complete")
-        .format("memory")
-        .queryName(name)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    marks = {
+        "responses": F.lit(True),
+        "readable": readable,
+        "failed": failed,
+        "rate_limited": F.col("status") == 429,
+    }
+    facts = d.select(
+        "run_id",
+        "endpoint",
+        *[F.when(mark, 1).otherwise(0).cast("bigint").alias(name) for name, mark in marks.items()],
+        F.when(readable, F.col("record_count")).otherwise(0).cast("bigint").alias("records"),
+        F.col("fetched_at").alias("first_fetched_at"),
+        F.col("fetched_at").alias("last_fetched_at"),
     )
-    _run(q)
-    return name
+    tables = StreamedTables(spark, out_dir, {"run_metrics": _METRICS})
+    tables.update(facts, lambda rows, add: add("run_metrics", _totals(rows)))
+    return _totals(tables.read("run_metrics"))

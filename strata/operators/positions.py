@@ -4,12 +4,13 @@
 task.  Instead the table is range-partitioned and sorted, stored once in the
 checkpoint folder (so both passes see the same partitions), and each row's
 position is its partition's offset plus its index inside the partition.  The
-offsets are one number per partition.
+offsets, one number per partition, are joined to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +21,15 @@ _LOCAL_BITS = 33  # monotonically_increasing_id: partition id above, row index b
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Sort by ``order`` and add a 1-based, gap-free ``name`` column.
 
-    Rows tied under ``order`` take consecutive positions in no fixed order.
+    Rows tied under ``order`` take consecutive positions in no fixed order.  They are told apart by where
+    they were read, so ties that hold a large share of the rows fill many partitions.
     """
-    stored = df.orderBy(*order).checkpoint(eager=True)
-    tagged = stored.withColumn("__mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
-    counts = dict(
-        (r[0], r[1]) for r in tagged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()
-    )
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    if not offsets:
-        return stored.withColumn(name, F.lit(None).cast("bigint")).limit(0)
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    local = F.col("__mid") - F.shiftleft(part, _LOCAL_BITS)
-    return tagged.withColumn(name, (offset_map[part] + local + 1).cast("bigint")).drop("__mid")
+    read_at = df.withColumn("__read_at", F.monotonically_increasing_id())
+    stored = read_at.orderBy(*order, "__read_at").drop("__read_at").checkpoint(eager=True)
+    part = F.shiftright("__mid", _LOCAL_BITS)
+    tagged = stored.withColumn("__mid", F.monotonically_increasing_id()).withColumn("__part", part)
+    counts = sorted(tagged.groupBy("__part").count().collect())
+    before = accumulate((n for _, n in counts), initial=0)
+    offsets = df.sparkSession.createDataFrame([(p, n) for (p, _), n in zip(counts, before)], "__part bigint, __before bigint")
+    local = F.col("__mid") - F.shiftleft("__part", _LOCAL_BITS)
+    return tagged.join(offsets, "__part").withColumn(name, F.col("__before") + local + 1).drop("__part", "__mid", "__before")

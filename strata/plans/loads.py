@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from strata import session
 from strata.operators.merge import rows_to_insert, rows_to_insert_by_run
-from strata.operators.writes import append_checked, check_schema, save_table, write_overwrite
+from strata.operators.writes import append_checked, check_files, check_schema, save_table, write_overwrite
 from strata.plans.short_volume import latest_short_volume, with_parsed_date
 from strata.plans.sql_parts import BRONZE_LIST, LATEST_SILVER_ROWS, SILVER_LIST
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_SILVER
@@ -139,8 +139,7 @@ def read_if_present(spark: SparkSession, root: str, name: str) -> DataFrame | No
 
 def check_landed_schema(spark: SparkSession, root: str) -> None:
     """Raise unless the landed files themselves hold the bronze columns with their types."""
-    stored = spark.read.parquet(table_path(root, "short_volume_landed")).schema
-    check_schema(StructType([f for f in stored if f.name in BRONZE_COLUMNS]), SHORT_VOLUME_BRONZE)
+    check_files(spark, table_path(root, "short_volume_landed"), SHORT_VOLUME_BRONZE, among_others=True)
 
 
 def _bronze_store(
@@ -274,10 +273,10 @@ FROM stats s JOIN runs r USING (run_id) LEFT JOIN per_run p USING (run_id)
 
 def append_with_schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Append every landed row's 15 bronze columns to bronze without a key
-    check, after checking names and types; returns bronze afterwards."""
+    check, after checking names and types in every file of both tables; returns bronze afterwards."""
     session.prepare(spark)
     bronze = read_input(spark, root, "short_volume_bronze")
-    check_schema(bronze.schema, SHORT_VOLUME_BRONZE)
+    check_files(spark, table_path(root, "short_volume_bronze"), SHORT_VOLUME_BRONZE)
     check_landed_schema(spark, root)
     landed = read_input(spark, root, "short_volume_landed").select(*BRONZE_COLUMNS)
     path = session.fresh_work_dir(spark, "bronze-append")

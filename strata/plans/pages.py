@@ -17,7 +17,7 @@ from strata.functions import json_fields as J
 from strata.operators.chains import CHAIN, FAIL, READ, RETRY, walk_chains
 from strata.operators.writes import write_overwrite
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE
-from strata.sources.tables import read_input
+from strata.sources.tables import read_input, read_table
 
 MAX_PAGES = 10
 SHORT_VOLUME = "short_volume"
@@ -244,7 +244,7 @@ def failed_fetch_quarantine(spark: SparkSession, root: str, out_dir: str | None
     q = quarantined_fetches(decoded(_api(spark, root)))
     out_dir = out_dir or session.fresh_work_dir(spark, "fetch-quarantine")
     write_overwrite(q, out_dir)
-    return spark.read.schema(q.schema).parquet(out_dir)
+    return read_table(spark, out_dir, q.schema)
 
 
 def chain_records(d: DataFrame, max_pages: int | None = MAX_PAGES) -> DataFrame:

@@ -13,7 +13,7 @@ from strata.operators import profiling
 from strata.plans.short_volume import PARSED, with_parsed_date
 from strata.plans.sql_parts import PARSED_DATE
 from strata.schemas import BRONZE_COLUMNS, INPUT_SCHEMAS
-from strata.sources.tables import read_input
+from strata.sources.tables import read_files, read_input, table_path
 
 TABLES = list(INPUT_SCHEMAS)
 
@@ -23,9 +23,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
-    """Row and column counts of each input table."""
+    """Row and column counts of each input table, by the columns that its files hold."""
     session.prepare(spark)
-    return _union([profiling.table_shape(read_input(spark, root, t), t) for t in TABLES])
+    return _union([profiling.table_shape(read_files(spark, table_path(root, t)), t) for t in TABLES])
 
 
 TABLE_SHAPE_SQL = "\nUNION ALL ".join(
@@ -35,9 +35,9 @@ TABLE_SHAPE_SQL = "\nUNION ALL ".join(
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Name, position, type and non-null count of every column of each table."""
+    """Name, position, type and non-null count of every column that each table's files hold."""
     session.prepare(spark)
-    return _union([profiling.column_profile(read_input(spark, root, t), t) for t in TABLES])
+    return _union([profiling.column_profile(read_files(spark, table_path(root, t)), t) for t in TABLES])
 
 
 COLUMN_PROFILE_SQL = "\nUNION ALL ".join(

@@ -8,6 +8,7 @@ from strata import session
 from strata.functions import json_fields as J
 from strata.functions.dates import parse_strict_date, parse_utc_timestamp
 from strata.plans import tickers
+from strata.sources.tables import read_files
 
 
 def test_strict_date(spark):
@@ -61,10 +62,10 @@ def test_large_json_integers_are_integers(spark):
 
 def test_silver_listing_is_written_with_codes(spark, odd, tmp_path):
     silver = tickers.clean_tickers_silver(spark, odd, str(tmp_path))
-    written = spark.read.parquet(f"{tmp_path}/tickers")
-    values = {(r.column_name, r.value): r.code for r in spark.read.parquet(f"{tmp_path}/category_dictionary").collect()}
+    written = read_files(spark, f"{tmp_path}/tickers")
+    values = {(r.column_name, r.value): r.code for r in read_files(spark, f"{tmp_path}/category_dictionary").collect()}
     assert written.count() == silver.count()
     for row in written.collect():
         assert row.market_code == values.get(("market", row.market), -1)
         assert row.type_code == values.get(("type", row.type), -1)
-    assert spark.read.parquet(f"{tmp_path}/null_counts").count() == 23
+    assert read_files(spark, f"{tmp_path}/null_counts").count() == 23

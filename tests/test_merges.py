@@ -1,12 +1,19 @@
 """Insert-only merges, run-by-run loads and restarts on small built rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import writes
 from strata.operators.merge import rows_to_insert, rows_to_insert_by_run
-from strata.operators.writes import SchemaMismatch, append_checked, merge_insert_new, write_overwrite
-from strata.plans.loads import RunStore, load_landed_runs
-from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_LANDED
+from strata.operators.positions import with_global_position
+from strata.operators.writes import SchemaMismatch, append_checked, merge_insert_new, save_table, write_overwrite
+from strata.plans.audits import sampled_audit_rows
+from strata.plans.loads import RunStore, append_with_schema_check, load_landed_runs
+from strata.plans.profiles import column_profile, table_shape
+from strata.schemas import BRONZE_COLUMNS, INPUT_SCHEMAS, SHORT_VOLUME_BRONZE, SHORT_VOLUME_LANDED
+from strata.sources.tables import read_table, table_exists
 
 
 def _bronze_row(ticker, date, short=1):
@@ -102,14 +109,112 @@ def test_merge_creates_missing_table_then_inserts_only_new(spark, tmp_path):
     path = str(tmp_path / "silver")
     merge_insert_new(spark, _bronze(spark, BRONZE), path, SHORT_VOLUME_BRONZE)
     merge_insert_new(spark, _bronze(spark, BRONZE + [("NEW", "2026-02-02")]), path, SHORT_VOLUME_BRONZE)
-    assert sorted(r["ticker"] for r in spark.read.parquet(path).collect()) == ["CCC", "NEW", "ZZZ"]
+    assert sorted(r["ticker"] for r in read_table(spark, path, SHORT_VOLUME_BRONZE).collect()) == ["CCC", "NEW", "ZZZ"]
 
 
 def test_failed_overwrite_keeps_the_table(spark, tmp_path):
     path = str(tmp_path / "kept")
+
+    def ids():
+        return sorted(r.id for r in read_table(spark, path, spark.range(1).schema).collect())
+
     write_overwrite(spark.range(3), path)
     with pytest.raises(Exception, match="broken row"):
         write_overwrite(spark.range(5).withColumn("id", F.expr("if(id = 4, raise_error('broken row'), id)")), path)
-    assert spark.read.parquet(path).count() == 3
-    write_overwrite(spark.read.parquet(path).where("id > 0"), path)
-    assert spark.read.parquet(path).count() == 2
+    assert ids() == [0, 1, 2]
+    write_overwrite(read_table(spark, path, spark.range(1).schema).where("id > 0"), path)
+    assert ids() == [1, 2]
+
+
+@pytest.mark.parametrize("there", [False, True])
+def test_overwrite_killed_before_its_last_step_changes_nothing(spark, tmp_path, monkeypatch, there):
+    path = str(tmp_path / "table")
+    if there:
+        spark.range(3).write.parquet(path)
+    with monkeypatch.context() as killed:
+        killed.setattr(writes, "enter_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write_overwrite(spark.range(9), path)
+    assert table_exists(spark, path) == there
+    if there:
+        assert read_table(spark, path, spark.range(1).schema).count() == 3
+    assert save_table(spark.range(9), path, "ignore") == ("skipped" if there else "written")
+    write_overwrite(spark.range(2), path)
+    assert save_table(spark.range(5), path, "append") == "written"
+    assert read_table(spark, path, spark.range(1).schema).count() == 7
+
+
+def test_every_file_is_checked(spark, tmp_path):
+    good = _bronze(spark, BRONZE)
+    tables = {"short_volume_bronze": good, "short_volume_landed": _landed(spark, LANDED)}
+    for odd in (None, "short_volume_bronze", "short_volume_landed"):
+        root = str(tmp_path / f"odd-{odd}")
+        for name, rows in tables.items():
+            rows.repartition(5).write.parquet(f"{root}/{name}.parquet")
+        if odd:
+            tables[odd].drop("total_volume").coalesce(1).write.mode("append").parquet(f"{root}/{odd}.parquet")
+            with pytest.raises(SchemaMismatch, match=odd):
+                append_with_schema_check(spark, root)
+        else:
+            assert append_with_schema_check(spark, root).count() == len(BRONZE) + len(LANDED)
+    bare = str(tmp_path / "bare")
+    good.drop("total_volume").write.parquet(f"{bare}/short_volume_bronze.parquet")
+    tables["short_volume_landed"].write.parquet(f"{bare}/short_volume_landed.parquet")
+    with pytest.raises(SchemaMismatch):
+        append_with_schema_check(spark, bare)
+
+
+@pytest.mark.parametrize("keys", [(), ("ticker",)])
+def test_rows_outside_ranges_without_a_nested_loop(spark, capsys, keys):
+    rng = random.Random(6)
+    rows = [(rng.choice("AB"), rng.choice([None, *range(-3000, 3000)])) for _ in range(400)]
+    ranges = []
+    for width in [0, 1, 5, 40, 700] * 4:
+        low = rng.randrange(-3000, 3000)
+        ranges.append((rng.choice("AB"), low, low + width))
+    ranges += [("A", None, 5), ("A", 9, 3)]
+    to_dates = "ticker", "date_from_unix_date(day) AS day"
+    source = spark.createDataFrame(rows, "ticker string, day int").selectExpr(*to_dates)
+    target = spark.createDataFrame(ranges, "ticker string, a int, b int").selectExpr(
+        "ticker", "date_from_unix_date(a) AS valid_from", "date_from_unix_date(b) AS valid_to"
+    )
+    left = rows_to_insert(source, target, keys, within=("day", "valid_from", "valid_to"))
+    got = left.selectExpr("ticker", "unix_date(day)").collect()
+    want = [
+        (t, d) for t, d in rows
+        if d is None or not any(a is not None and a <= d <= b and (not keys or t == k) for k, a, b in ranges)
+    ]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str) and 0 < len(want) < len(rows)
+    left.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
+
+
+def test_ties_are_spread_and_numbered_without_gaps(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("if(id % 2 = 0, 7, id) AS k")
+    placed = with_global_position(rows, [F.col("k").asc()])
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = placed.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r.position for r in got) == list(range(1, 20_001))
+    assert [r.k for r in sorted(got, key=lambda r: r.position)] == sorted(r.k for r in got)
+    assert len({r.part for r in got if r.k == 7}) > 2
+    assert with_global_position(rows.limit(0), [F.col("k")]).count() == 0
+
+
+def test_profiles_show_columns_that_only_the_files_know(spark, tmp_path):
+    root = str(tmp_path)
+    for name, schema in INPUT_SCHEMAS.items():
+        table = spark.createDataFrame([], schema)
+        table.withColumn("extra", F.lit(1)).write.parquet(f"{root}/{name}.parquet")
+    assert {r.table_name: r["columns"] for r in table_shape(spark, root).collect()} == {n: len(s) + 1 for n, s in INPUT_SCHEMAS.items()}
+    assert column_profile(spark, root).where("column_name = 'extra' AND data_type = 'int'").count() == len(INPUT_SCHEMAS)
+
+
+def test_audit_sample_does_not_depend_on_files(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("CAST(id % 5000 AS string) AS ticker", "id % 3 AS short_volume")
+    rows = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(SHORT_VOLUME_BRONZE[c].dataType).alias(c) for c in BRONZE_COLUMNS])
+    samples = []
+    for files in (1, 7):
+        rows.repartition(files).write.parquet(f"{tmp_path}/{files}/short_volume_bronze.parquet")
+        samples.append(sorted(map(str, sampled_audit_rows(spark, f"{tmp_path}/{files}", 0.05).collect())))
+    assert samples[0] == samples[1] and 870 < len(samples[0]) < 1130

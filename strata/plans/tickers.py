@@ -8,7 +8,9 @@ in silver; their dictionary is produced alongside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import session
@@ -29,8 +31,8 @@ UNKNOWN = "UNKNOWN"
 SILVER_TICKER_COLUMNS = TICKER_SILVER.fieldNames()
 
 
-def clean_tickers(listing: DataFrame) -> DataFrame:
-    """Bronze listing rows (12 columns) to silver rows (11), one for one."""
+def clean_tickers(listing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Bronze listing rows (12 columns) to silver rows (11), one for one, behind the columns to ``keep`` as they are."""
     missing = [c for c in ("cik", *FILLED_IDENTIFIERS, "currency_name", "last_updated_utc") if c not in listing.columns]
     if missing:
         raise ValueError(f"listing lacks columns {missing}")
@@ -39,7 +41,7 @@ def clean_tickers(listing: DataFrame) -> DataFrame:
         .fillna({c: UNKNOWN for c in FILLED_IDENTIFIERS})
         .withColumn("currency_name", F.lower("currency_name"))
         .withColumn("last_updated_utc", parse_utc_timestamp("last_updated_utc"))
-        .select(*SILVER_TICKER_COLUMNS)
+        .select(*keep, *SILVER_TICKER_COLUMNS)
     )
 
 
@@ -115,6 +117,44 @@ latest AS (
 TICKER_LISTING_LATEST_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
 
 
+def short_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed ticker's newest short ratio, placed within its own history and among its exchange's tickers of that day.
+
+    ``history_percentile`` is the share of the ticker's days with a ratio no higher than the newest one.
+    """
+    session.prepare(spark)
+    days = day_rows(read_input(spark, root, "short_volume_bronze")).withColumn("ratio", short_ratio()).where(F.col("ratio").isNotNull())
+    newest = days.groupBy("ticker").agg(F.max(F.struct(DAY, "ratio")).alias("newest")).select("ticker", "newest.*")
+    # Ratios are counted before they meet the newest one, so a long history travels as few rows.
+    ratios = days.groupBy("ticker", "ratio").agg(F.count(F.lit(1)).alias("days")).withColumnRenamed("ratio", "past")
+    placed = newest.join(ratios, "ticker").groupBy("ticker", DAY, "ratio").agg(
+        F.sum("days").alias("days"), F.sum(F.when(F.col("past") <= F.col("ratio"), F.col("days"))).alias("below")
+    )
+    names = ticker_listing_latest(spark, root).select("ticker", "name", "market", "primary_exchange", "type", "active")
+    peers = Window.partitionBy("primary_exchange", DAY)
+    return placed.join(names, "ticker").select(
+        *names.columns,
+        F.col(DAY).alias("date"),
+        F.col("ratio").alias("short_ratio"),
+        "days",
+        (F.lit(100.0) * (F.col("below") / F.col("days"))).alias("history_percentile"),
+        F.rank().over(peers.orderBy(F.desc("ratio"))).cast("bigint").alias("exchange_rank"),
+        F.count(F.lit(1)).over(peers).alias("exchange_peers"),
+    )
+
+
+SHORT_ACTIVITY_REPORT_SQL = f"""
+WITH {DAY_ROWS_CTE}, {_LATEST_CTE},
+r AS (SELECT ticker, day, {RATIO.format(s='short_volume', t='total_volume')} AS ratio FROM day_rows),
+n AS (SELECT ticker, max(day) AS day, arg_max(ratio, day) AS ratio, count(*) AS days FROM r WHERE ratio IS NOT NULL GROUP BY ticker)
+SELECT l.ticker, name, market, primary_exchange, type, active, n.day AS date, n.ratio AS short_ratio, n.days,
+       100.0::DOUBLE * ((SELECT count(*) FROM r WHERE r.ticker = n.ticker AND r.ratio <= n.ratio) / n.days) AS history_percentile,
+       rank() OVER (PARTITION BY primary_exchange, n.day ORDER BY n.ratio DESC) AS exchange_rank,
+       count(*) OVER (PARTITION BY primary_exchange, n.day) AS exchange_peers
+FROM latest l JOIN n USING (ticker)
+"""
+
+
 def listing_counts_by_market(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tickers per market, locale and active flag in the current listing."""
     latest = ticker_listing_latest(spark, root)

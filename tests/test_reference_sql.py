@@ -31,6 +31,7 @@ JOBS = [
     (tickers, "distinct_category_values"),
     (tickers, "encode_ticker_categories"),
     (tickers, "null_counts_tickers"),
+    (tickers, "short_activity_report"),
     (profiles, "table_shape"),
     (profiles, "column_profile"),
     (profiles, "null_counts_short_volume"),

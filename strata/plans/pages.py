@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import session
 from strata.functions import json_fields as J
-from strata.operators.chains import CHAIN, FAIL, READ, RETRY, walk_chains
+from strata.operators.chains import CHAIN, FAIL, READ, RETRY, chain_starts, walk_chains
 from strata.operators.writes import write_overwrite
 from strata.schemas import BRONZE_COLUMNS, SHORT_VOLUME_BRONZE
 from strata.sources.tables import read_input, read_table
@@ -129,6 +129,28 @@ def _read_pages(w: DataFrame, max_pages: int | None) -> DataFrame:
     return out
 
 
+_RAW_PAGE = ["request_url", "status", "fetched_at", "body"]
+
+
+def replayed_paged_scan(spark: SparkSession, root: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The raw pages that a paged scan by :mod:`strata.sources.rest` lands, replayed from kept responses.
+
+    One row per request, rate-limited and failed ones too; ``page_no`` counts the pages read from 1 and a retry repeats it.
+    All chains are followed at once by joins, so extracts can be run again without asking the API.
+    """
+    api = _api(spark, root)
+    steps = walk_chains(page_fields(decoded(api))).filter(F.col("reads_before") < max_pages)
+    page_no = (F.col("reads_before") + 1).cast("int").alias("page_no")
+    return steps.select("response_id", page_no).join(api.drop("page_no"), "response_id").select(*CHAIN, "page_no", *_RAW_PAGE)
+
+
+def replayed_single_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The first response of every chain, as a scan without cursors and retries lands it, replayed from kept responses."""
+    api = _api(spark, root)
+    first = chain_starts(api).select(F.col("node").alias("response_id"))
+    return api.join(first, "response_id").select(*CHAIN, "page_no", *_RAW_PAGE)
+
+
 def follow_page_cursors(spark: SparkSession, root: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Records each chain's walk yields, in reading order (``step``, then
     ``record_no``), honouring retries, failures and the page cap."""

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.storage import stored, table
 
+# Column that numbers rows inside a pipeline stage.
+ROW = "__row_of_stage"
 FAN_IN = 16
 SLICES = 4096
 # Stands in for a null id while ids are compared.
@@ -112,21 +114,21 @@ def keep_listed(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored ``row_number`` that no two rows share, whatever their ids."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a stored column :data:`ROW` that no two rows share, whatever their ids."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of :func:`numbered` ``docs`` for each group: the one with the smallest id, null ids last.
 
-    ``groups`` has ``row_number, group`` for every row.  Rows are told apart by their number, so a
+    ``groups`` has the column :data:`ROW` and ``group`` for every row.  Rows are told apart by their number, so a
     repeated or missing id takes no other row along.
     """
-    groups = stored(groups.join(docs.select("row_number", "doc_id"), "row_number"), "grouped-rows")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    first = groups.groupBy("group").agg(F.min_by("row_number", order).alias("row_number"))
-    dropped = stored(groups.join(first, "row_number", "left_anti").select("row_number"), "dropped")
-    return docs.join(dropped, "row_number", "left_anti").drop("row_number")
+    groups = stored(groups.join(docs.select(ROW, "doc_id"), ROW), "grouped-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.groupBy("group").agg(F.min_by(ROW, order).alias(ROW))
+    dropped = stored(groups.join(first, ROW, "left_anti").select(ROW), "dropped")
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:

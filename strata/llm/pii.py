@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from strata.llm.storage import stored, table
 
 # Repetitions are possessive where nothing after them could need a character back: same
-# matches, without a stack frame for each repetition on long runs.
+# matches, without a stack frame for each repetition on long runs.  An address starts where no digit stands before it, so a
+# long number is tried once.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]++(?:\.[0-9]++){3}"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BASE_KINDS = ("email", "ip", "card", "phone")

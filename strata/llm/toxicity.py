@@ -121,13 +121,16 @@ def learn_toxicity(
     """Train on labelled documents, at most about ``documents`` of them.
 
     Rows without an id or a label are left out; an id with several labels
-    counts as toxic if one says so.  Without labels every text scores about 0.09.
+    counts as toxic if one says so.  Other columns are ignored.  Without labels every text scores about 0.09.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     known = known.groupBy(F.col(id_col).alias("labelled_id")).agg(F.max(label_col).cast("double").alias("label"))
     share = min(1.0, documents / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = docs.join(F.broadcast(known), F.col(id_col) == F.col("labelled_id")).select("labelled_id", text_col, "label")
+    # Two hashes make a fraction fine enough for any number of labels.
+    place = F.pmod(F.xxhash64("labelled_id"), F.lit(1_000_000)) + F.pmod(F.xxhash64("labelled_id", F.lit(1)), F.lit(2**40)) / 2**40
+    known = known.where(place < share * 1_000_000)
+    texts = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
+    chosen = texts.join(F.broadcast(known), F.col("text_id") == F.col("labelled_id")).select("labelled_id", "text", "label")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extract = Features()

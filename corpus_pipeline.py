@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.exact_dedup import exact_duplicates, keep_one_of_each, numbered
+from strata.llm.exact_dedup import ROW, exact_duplicates, keep_one_of_each, numbered
 from strata.llm.packing import pack_documents
 from strata.llm.pii import redact_pii
 from strata.llm.simhash import near_duplicates
@@ -25,15 +25,15 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each text."""
     docs = numbered(docs)
-    copies = exact_duplicates(docs, id_col="row_number")
-    return keep_one_of_each(docs, copies.selectExpr("doc_id AS row_number", "keep_id AS group"))
+    copies = exact_duplicates(docs, id_col=ROW)
+    return keep_one_of_each(docs, copies.selectExpr(f"doc_id AS {ROW}", "keep_id AS group"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each group of near duplicates."""
     docs = numbered(docs)
-    copies = near_duplicates(docs, id_col="row_number")
-    return keep_one_of_each(docs, copies.selectExpr("doc_id AS row_number", "component_id AS group"))
+    copies = near_duplicates(docs, id_col=ROW)
+    return keep_one_of_each(docs, copies.selectExpr(f"doc_id AS {ROW}", "component_id AS group"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from strata.operators.writes import write_overwrite
 from strata.plans.short_volume import DAY, day_rows, with_parsed_date
 from strata.plans.sql_parts import DAY_ROWS_CTE, PARSED_DATE, RATIO
 from strata.schemas import TICKER_LISTING, TICKER_SILVER
-from strata.sources.tables import read_input, read_table
+from strata.sources.tables import read_files, read_input, read_table
 
 CATEGORY_COLUMNS = ["market", "type", "primary_exchange"]
 FILLED_IDENTIFIERS = ["composite_figi", "share_class_figi"]
@@ -298,7 +298,7 @@ def encode_ticker_categories(spark: SparkSession, root: str, out_dir: str | None
     written to silver with it."""
     out_dir = out_dir or session.fresh_work_dir(spark, "silver-tickers")
     write_silver_tickers(spark, root, out_dir)
-    return spark.read.schema("column_name string, value string, code int").parquet(f"{out_dir}/category_dictionary")
+    return read_files(spark, f"{out_dir}/category_dictionary")
 
 
 ENCODE_TICKER_CATEGORIES_SQL = """

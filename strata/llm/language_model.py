@@ -3,11 +3,14 @@
 The hidden states follow each other and emit words.  A text's score is its log probability by the
 scaled forward recursion, and is exact.
 
-Texts are encoded once, in blocks, as numbers into each block's own word list.  What the corpus
-knows of a word comes back to a block by joining only those lists, so no task holds the
-vocabulary and a frequent word is one row per block, not one per occurrence.  Baum-Welch training adds
-up expected counts for each word and state over all training texts, and joins them to the blocks
-again for the next pass.  The texts are dealt by block once and stay where they are.
+Texts are encoded once, in blocks, as numbers into each block's own word list.  The vocabulary is
+dealt to shelves by the words' hashes, about one shelf per block, so no task holds it whole and a
+frequent word takes one place per block, not one per occurrence.  The words are compared once.  From then
+on blocks and shelves exchange arrays in a fixed order: Baum-Welch training sends each block's expected
+counts to the shelves, which add them up and send every block the sums of its own words.
+Counts of words are exact; between passes, a state's share in a word's count is kept in half precision.
+
+Each pass is stored in the shared folder, and the one before it is then removed.
 """
 
 from __future__ import annotations
@@ -17,19 +20,20 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from strata.llm.storage import stored, table
+from strata.llm.storage import LatestPass, short_lived_shuffles, stored, table
 
 STATES, PASSES = 6, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
+PART = 2**14 * STRETCH
 BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**23, 2**15
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-# The end of a text is a token, and no word is empty.
+# The end of a text is a token, and no word is empty.  It is number 0 in every block.
 END = b""
 BLOCK_FIELDS = {
     "block": pa.int64(),
@@ -46,8 +50,13 @@ BLOCK_SCHEMA = (
 )
 
 
-NAMES = [f"state_{i}" for i in range(STATES)]
-COUNT_SCHEMA = pa.schema([("place", pa.int32()), ("word", pa.binary()), *((name, pa.float64()) for name in NAMES)])
+# What a shelf and a block have in common: the words' numbers in the block, their places on the shelf, their uses in
+# the block's learned texts and their counts in all of them.
+PLACE_SCHEMA = "shelf bigint, block bigint, numbers binary, places binary, uses binary, counts binary, shares binary, sums array<double>"
+# The states' shares in the counts of the same words.  One row of each block, or shelf, also carries what is added up over all:
+# moves between states, words and ends of texts in each state, tokens, and distinct words.
+SHARE_SCHEMA = "shelf bigint, block bigint, shares binary, sums array<double>"
+SUMS = STATES * STATES + 2 * STATES + 2
 SCORE_SCHEMA = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -66,7 +75,7 @@ class _Block:
 
     def __init__(self, number: int) -> None:
         self.number, self.tokens = number, 0
-        self.numbers: dict[bytes, int] = {}
+        self.numbers: dict[bytes, int] = {END: 0}
         self.docs: list[tuple] = []
 
     def add(self, doc_id: int | None, text: str | None, learned: bool) -> None:
@@ -94,13 +103,13 @@ class _Block:
         uses = np.bincount(np.concatenate([*learned, np.empty(0, np.int32)]), minlength=len(words))
         for start in range(0, len(self.docs), 1024):
             ids, learned, coded = zip(*self.docs[start : start + 1024], strict=True)
-            yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded])
+            yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded], number=range(start, start + len(ids)))
         numbers = np.arange(len(words), dtype=np.int32)
         yield self._batch(word=words, number=numbers, uses=uses)
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """Two kinds of rows per block: documents ``(doc_id, learned, words)`` and words ``(word, number, uses)``."""
+    """Two kinds of rows per block: documents ``(doc_id, learned, words, number)`` and words ``(word, number, uses)``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(TaskContext.get().partitionId() << 32)
@@ -134,39 +143,53 @@ class HiddenMarkovModel:
         model.emits = (counts / self.usual + 1) / self.all
         return model
 
-    def expected(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected ``moves`` and ``emits`` over rows of words, by the forward-backward recursion."""
-        size, steps = stretches.shape
-        seen = self.emits[stretches.T]
-        forward, scale = np.empty((steps, size, STATES)), np.empty((steps, size, 1))
-        now = np.broadcast_to(self.usual, (size, STATES))
+    def _stretches(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected moves and each word's states, ``[step, state, stretch]``, over columns of words.
+
+        ``likely`` has each state's share in a word's chance; a word's own factor cancels out.
+        """
+        steps, size = words.shape
+        seen = np.empty((steps, STATES, size))
+        for i in range(STATES):
+            seen[:, i] = np.take(likely[i], words)
+        onward = self.moves.T.copy()
+        held, scale = np.empty_like(seen), {}
+        now = np.repeat(self.usual[:, None], size, axis=1)
         for t in range(steps):
-            now = (now @ self.moves if t else now) * seen[t]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            now = forward[t] = now / scale[t]
-        moves, later = np.zeros((STATES, STATES)), np.ones((size, STATES))
-        for t in range(steps - 1, 0, -1):
-            after = later * seen[t] / scale[t]
-            moves += forward[t - 1].T @ after
-            forward[t] *= later
-            later = after @ self.moves.T
-        forward[0] *= later
-        flat = stretches.T.ravel()
-        emits = [np.bincount(flat, forward[:, :, i].ravel(), len(self.emits)) for i in range(STATES)]
-        return moves * self.moves, np.stack(emits, axis=1)
-
-    def expected_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same over a row of texts, cut into stretches."""
-        moves, emits = np.zeros((STATES, STATES)), np.zeros_like(self.emits)
+            now = np.multiply(onward @ now if t else now, seen[t], out=held[t])
+            # Often enough that nothing gets too small, and at the end.
+            if t % 8 == 7 or t == steps - 1:
+                scale[t] = now.sum(axis=0)
+                now /= scale[t]
+        moves, later = np.zeros((STATES, STATES)), np.ones((STATES, size))
+        for t in range(steps - 1, -1, -1):
+            after = np.multiply(later, seen[t], out=seen[t])
+            if t in scale:
+                after /= scale[t]
+            held[t] *= later
+            if t:
+                moves += held[t - 1] @ after.T
+                later = self.moves @ after
+        return moves * self.moves, held
+
+    def expected(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected ``moves[i, j]`` and ``emits[w, i]`` over a row of texts, by the forward-backward recursion on its stretches."""
+        moves, emits = np.zeros((STATES, STATES)), np.zeros((STATES, len(self.emits)))
+        likely = (self.emits / self.emits.sum(axis=1, keepdims=True)).T.astype(np.float32)
         whole = len(words) // STRETCH * STRETCH
-        parts = [words[i : i + 2048 * STRETCH] for i in range(0, whole, 2048 * STRETCH)]
-        parts = [part[: len(part) // STRETCH * STRETCH].reshape(-1, STRETCH) for part in parts]
+        parts = [words[i : min(i + PART, whole)].reshape(-1, STRETCH) for i in range(0, whole, PART)]
         for part in [*parts, words[whole:].reshape(1, -1)]:
-            if part.size:
-                more_moves, more_emits = self.expected(part)
-                moves += more_moves
-                emits += more_emits
-        return moves, emits
+            if not part.size:
+                continue
+            columns = np.ascontiguousarray(part.T, np.intp)
+            states = np.empty((STATES, *columns.shape), np.float32)
+            for i in range(0, len(part), 1024):
+                more, held = self._stretches(columns[:, i : i + 1024].copy(), likely)
+                moves += more
+                states[:, :, i : i + 1024] = held.transpose(1, 0, 2)
+            for i in range(STATES):
+                emits[i] += np.bincount(columns.ravel(), states[i].ravel(), len(self.emits))
+        return moves, emits.T
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log probability of each text's words, by the scaled forward recursion over all texts at once."""
@@ -186,69 +209,120 @@ class HiddenMarkovModel:
         return back
 
 
-def _by_number(words: pa.Table, names: list[str]) -> np.ndarray:
-    """Columns of a block's word list as an array whose rows are the words' numbers."""
-    values = np.empty((len(words), len(names)))
-    values[words["number"].to_numpy()] = np.stack([words[name].to_numpy() for name in names], axis=1)
-    return values
+def _joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    """The arrays that a column holds, one after the other."""
+    return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
 
 
-def _first_guess(counts: DataFrame) -> DataFrame:
-    """Each word's count, dealt to the states at random but alike in every run."""
-    draws = [F.pmod(F.xxhash64("word", F.lit(i)), F.lit(2**30)) for i in range(STATES)]
-    parts = [-F.log((draw + 0.5) / 2**30) for draw in draws]
-    shares = counts.select("word", "count", F.array(*parts).alias("parts"))
-    whole = F.aggregate("parts", F.lit(0.0), lambda a, b: a + b)
-    return shares.select("word", *(F.col("count") * F.col("parts")[i] / whole for i in range(STATES))).toDF("word", *NAMES)
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)).astype(np.float16)
 
 
-def _model(moves: np.ndarray, emitted: DataFrame, kinds: int) -> HiddenMarkovModel:
-    ended = [F.sum(F.when(F.length("word") == len(END), F.col(name))) for name in NAMES]
-    sums = np.array([x or 0.0 for x in emitted.agg(*(F.sum(name) for name in NAMES), *ended).first()])
-    return HiddenMarkovModel(moves, sums[:STATES], sums[STATES:], kinds)
+def _counts(shares: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Counts for each state that add up to ``totals``."""
+    shares = shares.astype(np.float64)
+    return shares * (totals / np.maximum(shares.sum(axis=1), 1e-30))[:, None]
 
 
-def _looked_up(words: DataFrame, known: DataFrame) -> DataFrame:
-    """The blocks' word lists with what is known of each word; zeros for a word not learned."""
-    return words.join(known, "word", "left").na.fill(0).withColumnRenamed("block", "home").groupBy("home")
+def _rows_of(rows: pa.Table, column: str, order: str) -> pa.Table:
+    return rows.filter(rows[column].is_valid()).sort_by(order)
+
+
+def _sent(places: pa.Table, shares: np.ndarray, sums: np.ndarray) -> pa.Table:
+    """Shares cut up as ``places`` lists them, as rows for :data:`SHARE_SCHEMA`."""
+    ends = np.cumsum([len(x) // 4 for x in places["numbers"].to_pylist()])[:-1]
+    parts = [x.tobytes() for x in np.split(shares, ends)]
+    columns = {"shelf": places["shelf"], "block": places["block"], "shares": pa.array(parts, pa.binary())}
+    return pa.table(columns | {"sums": pa.array([sums.tolist(), *[None] * (len(parts) - 1)], pa.list_(pa.float64()))})
+
+
+def _place(words: pa.Table) -> pa.Table:
+    """One shelf's words: equal ones of all blocks get one place, and their counts are dealt to the states by the word's hash."""
+    words = words.sort_by([("block", "ascending"), ("number", "ascending")])
+    coded = words["word"].combine_chunks().dictionary_encode()
+    places, kinds = coded.indices.to_numpy(), len(coded.dictionary)
+    uses, numbers, blocks = (words[name].to_numpy() for name in ("uses", "number", "block"))
+    counts = np.bincount(places, uses, kinds).astype(np.int64)
+    draws = words["draw"].to_numpy()[:, None] >> (10 * np.arange(STATES)) & 1023
+    shares = _shares(-np.log((draws + 0.5) / 1024))
+    one_each = np.unique(places, return_index=True)[1]
+    dealt = _counts(shares[one_each], counts)
+    ended = dealt[places[numbers == 0][:1]].sum(axis=0)
+    sums = np.concatenate([np.zeros(STATES**2), dealt.sum(axis=0), ended, [counts.sum(), np.count_nonzero(counts)]])
+    ends = np.flatnonzero(np.diff(blocks)) + 1
+    arrays = {"numbers": numbers, "places": places.astype(np.int32), "uses": uses.astype(np.int32), "counts": counts[places]}
+    columns = {name: pa.array([x.tobytes() for x in np.split(values, ends)], pa.binary()) for name, values in arrays.items()}
+    firsts = np.concatenate([[0], ends])
+    columns |= {"shelf": words["shelf"].take(firsts), "block": words["block"].take(firsts)}
+    sent = _sent(pa.table(columns), shares, sums)
+    return pa.table(columns | {"shares": sent["shares"], "sums": sent["sums"]}).select([f.split()[0] for f in PLACE_SCHEMA.split(", ")])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """One shelf's expected counts, summed over the blocks and sent back to each."""
+    places, sent = _rows_of(rows, "places", "block"), _rows_of(rows, "shares", "block")
+    at = _joined(places, "places", np.int32)
+    expected = _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), _joined(places, "uses", np.int32))
+    totals = np.stack([np.bincount(at, expected[:, i]) for i in range(STATES)], axis=1)
+    sums = sum((np.array(x) for x in sent["sums"].to_pylist() if x), np.zeros(SUMS))
+    return _sent(places, _shares(totals)[at], sums)
+
+
+def _known(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's places, the words' numbers in their order, and by number the words' counts, in all and for each state."""
+    places, sent = _rows_of(rows, "numbers", "shelf"), _rows_of(rows, "shares", "shelf")
+    numbers, totals = _joined(places, "numbers", np.int32), _joined(places, "counts", np.int64)
+    counts, by_state = np.empty(len(numbers)), np.empty((len(numbers), STATES))
+    counts[numbers], by_state[numbers] = totals, _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), totals)
+    return places, numbers, counts, by_state
 
 
 def _expecting(model: HiddenMarkovModel):
-    """Expected counts of a block's texts, as rows for :data:`COUNT_SCHEMA`: one per state, then one per word."""
-
-    def expected(texts: pa.Table, words: pa.Table) -> pa.Table:
-        if not len(texts):
-            return COUNT_SCHEMA.empty_table()
-        coded = np.frombuffer(b"".join(texts["words"].to_pylist()), np.int32)
-        moves, emits = model.with_words(_by_number(words, NAMES)).expected_of(coded)
-        numbers = words["number"].to_numpy()
-        used = emits[numbers].sum(axis=1) > 0
-        names = [*[None] * STATES, *words["word"].filter(pa.array(used)).to_pylist()]
-        places = pa.array([*range(STATES), *[None] * int(used.sum())], pa.int32())
-        columns = np.concatenate([moves, emits[numbers[used]]]).T.copy()
-        return pa.Table.from_arrays([places, pa.array(names, pa.binary()), *map(pa.array, columns)], schema=COUNT_SCHEMA)
+    """Expected counts of a block's learned texts, sent to the shelves."""
+
+    def expected(rows: pa.Table) -> pa.Table:
+        places, numbers, _, by_state = _known(rows)
+        texts = _rows_of(rows, "words", "number")
+        moves, emits = model.with_words(by_state).expected(_joined(texts, "words", np.int32))
+        sums = np.concatenate([moves.ravel(), emits.sum(axis=0), emits[0], [0, 0]])
+        return _sent(places, _shares(emits)[numbers], sums)
 
     return expected
 
 
-def train_states(texts: DataFrame, words: DataFrame, counts: DataFrame, passes: int = PASSES) -> tuple[HiddenMarkovModel, DataFrame]:
+def _added(shares: DataFrame) -> np.ndarray:
+    """What single rows carry, added up over all blocks or shelves."""
+    return np.array([x or 0.0 for x in shares.agg(*(F.sum(F.col("sums")[i]) for i in range(SUMS))).first()])
+
+
+def place_words(words: DataFrame, shelves: int) -> DataFrame:
+    """The blocks' word lists ``block, word, number, uses`` as rows for :data:`PLACE_SCHEMA`, one for each shelf and block."""
+    hashed = words.withColumn("draw", F.xxhash64("word")).withColumn("shelf", F.pmod(F.hash("word"), F.lit(shelves)).cast("bigint"))
+    return hashed.groupBy("shelf").applyInArrow(_place, PLACE_SCHEMA)
+
+
+def train_states(texts: DataFrame, placed: DataFrame, passes: int = PASSES) -> tuple[HiddenMarkovModel, DataFrame]:
     """Baum-Welch: every pass reads all learned documents whole.
 
-    Returns the model and the expected counts ``word, state_0, ...`` of all learned words.
+    ``texts`` has ``block, number, learned, words``.  Returns the model and the states' shares in the words' counts.
     """
-    kinds = counts.count()
-    emitted = _first_guess(counts)
-    model = _model(np.eye(STATES) * 20 + 1, emitted, kinds)
-    learned = texts.where("learned").select("block", "words").groupBy("block")
-    for _ in range(passes):
-        found = learned.cogroup(_looked_up(words, emitted)).applyInArrow(_expecting(model), from_arrow_schema(COUNT_SCHEMA))
-        found = stored(found.groupBy("place", "word").agg(*(F.sum(name).alias(name) for name in NAMES)), "expected-counts")
-        moves = np.zeros((STATES, STATES))
-        for row in found.where("place IS NOT NULL").collect():
-            moves[row.place] = row[2:]
-        emitted = found.where("word IS NOT NULL").drop("place")
-        model = _model(moves, emitted, kinds)
-    return model, emitted
+    learned = texts.where("learned").select("block", "number", "learned", "words")
+    here, there = placed.select("shelf", "block", "numbers", "counts"), placed.select("shelf", "block", "numbers", "places", "uses")
+    shares = placed.select("shelf", "block", "shares", "sums")
+    sums = _added(shares)
+    kinds = int(sums[-1])
+    moves, latest = np.eye(STATES) * 20 + 1, LatestPass("expected-counts")
+    for done in range(passes + 1):
+        totals, ended = sums[STATES**2 : -2].reshape(2, STATES)
+        model = HiddenMarkovModel(moves, totals, ended, kinds)
+        if done == passes:
+            break
+        known = learned.unionByName(here, True).unionByName(shares.drop("sums"), True)
+        sent = known.groupBy("block").applyInArrow(_expecting(model), SHARE_SCHEMA)
+        shares = latest.stored(there.unionByName(sent, True).groupBy("shelf").applyInArrow(_add_up, SHARE_SCHEMA))
+        sums = _added(shares)
+        moves = sums[: STATES**2].reshape(STATES, STATES)
+    return model, shares
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -259,37 +333,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     one row per input row.  A null or empty text is the end token alone.
     A word outside the training texts has the chance of one seen once less than never, in both scores.
     """
-    encoded = stored(encode_documents(docs), "encoded-texts")
-    words = encoded.where("word IS NOT NULL").select("block", "number", "word", "uses")
-    counts = stored(words.groupBy("word").agg(F.sum("uses").alias("count")).where("count > 0"), "word-counts")
-    words = words.drop("uses")
-    tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    # Dealt by block once, for all passes.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = encoded.where("words IS NOT NULL").select("block", "doc_id", "learned", "words")
-    texts = texts.repartition(partitions, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
-    model, emitted = train_states(texts, words, counts)
-
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        values = _by_number(words, ["count", *NAMES])
-        count = values[:, 0]
-        alone = np.log10((count + 1) / (tokens + kinds + 1))
-        coded = [np.frombuffer(w, np.int32) for w in texts["words"].to_pylist()]
-        columns = [
-            texts["doc_id"],
-            texts["learned"],
-            [len(c) for c in coded],
-            [np.count_nonzero(count[c]) for c in coded],
-            [tokens] * len(coded),
-            [alone[c].sum() for c in coded],
-            model.with_words(values[:, 1:]).log_likelihoods(coded) / np.log(10),
-        ]
-        return pa.table(dict(zip(SCORE_SCHEMA.names, columns, strict=True)), schema=SCORE_SCHEMA)
-
-    known = _looked_up(words, counts.join(emitted, "word"))
-    scores = stored(texts.groupBy("block").cogroup(known).applyInArrow(score, from_arrow_schema(SCORE_SCHEMA)), "scores")
-    texts.unpersist()
-    return scores
+    with short_lived_shuffles(docs.sparkSession):
+        encoded = stored(encode_documents(docs), "encoded-texts")
+        words = encoded.where("word IS NOT NULL").select("block", "number", "word", "uses")
+        placed = stored(place_words(words, max(1, words.where("number = 0").count())), "placed-words")
+        tokens, kinds = (int(x) for x in _added(placed)[-2:])
+        texts = encoded.where("words IS NOT NULL").select("block", "number", "doc_id", "learned", "words")
+        model, shares = train_states(texts, placed)
+
+        def score(rows: pa.Table) -> pa.Table:
+            _, _, count, by_state = _known(rows)
+            alone = np.log10((count + 1) / (tokens + kinds + 1))
+            texts = rows.filter(rows["words"].is_valid())
+            coded = [np.frombuffer(w, np.int32) for w in texts["words"].to_pylist()]
+            columns = [
+                texts["doc_id"],
+                texts["learned"],
+                [len(c) for c in coded],
+                [np.count_nonzero(count[c]) for c in coded],
+                [tokens] * len(coded),
+                [alone[c].sum() for c in coded],
+                model.with_words(by_state).log_likelihoods(coded) / np.log(10),
+            ]
+            return pa.table(dict(zip(SCORE_SCHEMA.names, columns, strict=True)), schema=SCORE_SCHEMA)
+
+        known = placed.select("shelf", "block", "numbers", "counts").unionByName(shares.drop("sums"), True)
+        return stored(texts.unionByName(known, True).groupBy("block").applyInArrow(score, from_arrow_schema(SCORE_SCHEMA)), "scores")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus operators against direct computations, on small tables with odd rows."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -193,26 +194,58 @@ def test_language_model_counts_and_likelihood(docs):
         assert rows[i].score < 0
 
 
-def test_training_reads_long_texts_whole(spark):
-    docs = spark.createDataFrame([(0, sentence(1, 5000) + " late" * 3000, True)], "doc_id bigint, text string, learned boolean")
-    encoded = language_model.encode_documents(docs.coalesce(1))
-    texts, words = encoded.where("words IS NOT NULL"), encoded.where("word IS NOT NULL").select("block", "number", "word")
-    counts = encoded.where("word IS NOT NULL").selectExpr("word", "uses AS count")
-    coded = np.frombuffer(texts.first().words, np.int32)
-    order = [bytes(r.word) for r in words.orderBy("number").collect()]
+def test_training_adds_up_whole_texts_of_all_blocks(spark):
+    rows = [(0, sentence(1, 5000) + " late" * 3000, True), (1, sentence(2, 700) + " early", True), (2, "late never", False), (3, None, True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, learned boolean").repartition(4, "doc_id")
+    encoded = language_model.encode_documents(docs).cache()
+    placed = language_model.place_words(encoded.where("word IS NOT NULL").select("block", "number", "word", "uses"), 3).cache()
+    texts = encoded.where("words IS NOT NULL")
+    word_of = {(r.block, r.number): bytes(r.word) for r in encoded.where("word IS NOT NULL").collect()}
+    order = {w: i for i, w in enumerate(sorted(set(word_of.values())))}
+    blocks = defaultdict(list)
+    for r in texts.where("learned").orderBy("block", "number").collect():
+        blocks[r.block] += [order[word_of[r.block, n]] for n in np.frombuffer(r.words, np.int32).tolist()]
+    coded = [np.array(words) for words in blocks.values()]
 
     def trained(passes):
-        model, emitted = language_model.train_states(texts, words, counts, passes)
-        found = {bytes(r.word): r[1:] for r in emitted.collect()}
-        return model, np.array([found[w] for w in order])
+        model, shares = language_model.train_states(texts, placed, passes)
+        emits = np.zeros((len(order), language_model.STATES))
+        for row in placed.drop("shares", "sums").join(shares.drop("sums"), ["shelf", "block"]).collect():
+            totals = np.frombuffer(row.counts, np.int64)
+            counts = language_model._counts(np.frombuffer(row.shares, np.float16).reshape(-1, language_model.STATES), totals)
+            emits[[order[word_of[row.block, n]] for n in np.frombuffer(row.numbers, np.int32).tolist()]] = counts
+        return model, emits
 
     model, emits = trained(0)
+    kinds = len({w for text in coded for w in text.tolist()})
     for _ in range(2):
-        moves, emits = model.with_words(emits).expected_of(coded)
-        model = language_model.HiddenMarkovModel(moves, emits.sum(axis=0), emits[order.index(b"")], len(order))
+        parts = [model.with_words(emits).expected(text) for text in coded]
+        moves, emits = (sum(x) for x in zip(*parts, strict=True))
+        model = language_model.HiddenMarkovModel(moves, emits.sum(axis=0), emits[order[b""]], kinds)
     got, got_emits = trained(2)
-    assert np.allclose(got.moves, model.moves) and np.allclose(got_emits, emits)
-    assert got_emits.sum() == pytest.approx(len(coded))
+    assert np.allclose(got.moves, model.moves, atol=2e-3) and np.allclose(got_emits, emits, rtol=0.01, atol=0.05)
+    assert got_emits.sum() == pytest.approx(sum(map(len, coded)))
+
+
+def test_expected_counts_sum_over_all_state_sequences():
+    random = np.random.default_rng(5)
+    states = range(language_model.STATES)
+    counts = random.exponential(size=(4, len(states)))
+    moves = random.exponential(size=(len(states), len(states)))
+    model = language_model.HiddenMarkovModel(moves, counts.sum(axis=0), counts[0], 4).with_words(counts)
+    words = np.array([1, 3, 1, 2], np.int32)
+    want_moves, want_emits, total = np.zeros_like(moves), np.zeros_like(counts), 0.0
+    for path in itertools.product(states, repeat=len(words)):
+        chance = model.usual[path[0]] * np.prod(model.emits[words, path]) * np.prod(model.moves[path[:-1], path[1:]])
+        total += chance
+        np.add.at(want_moves, (path[:-1], path[1:]), chance)
+        np.add.at(want_emits, (words, path), chance)
+    got_moves, got_emits = model.expected(words)
+    assert np.allclose(got_moves, want_moves / total) and np.allclose(got_emits, want_emits / total)
+
+
+def test_language_model_of_an_empty_table(spark):
+    assert language_model.score_texts(spark.createDataFrame([], "doc_id bigint, text string, learned boolean")).count() == 0
 
 
 def test_states_tell_words_with_one_ending_apart(spark):

@@ -20,6 +20,7 @@ from copy import copy
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +32,20 @@ STATES, PASSES = 6, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
 PART = 2**14 * STRETCH
-BLOCK_TOKENS, BLOCK_DOCUMENTS = 2**23, 2**15
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+BLOCK_BYTES, BLOCK_DOCUMENTS = 2**26, 2**15
 # The end of a text is a token, and no word is empty.  It is number 0 in every block.
-END = b""
+END = ""
 BLOCK_FIELDS = {
     "block": pa.int64(),
-    "doc_id": pa.int64(),
+    "number": pa.int32(),
     "learned": pa.bool_(),
+    "ids": pa.list_(pa.int64()),
+    "lengths": pa.list_(pa.int32()),
     "words": pa.binary(),
-    "word": pa.binary(),
-    "number": pa.int32(),
+    "word": pa.string(),
     "uses": pa.int64(),
 }
-BLOCK_SCHEMA = (
-    "block bigint, doc_id bigint, learned boolean, words binary, "
-    "word binary, number int, uses bigint"
-)
+BLOCK_SCHEMA = "block bigint, number int, learned boolean, ids array<bigint>, lengths array<int>, words binary, word string, uses bigint"
 
 
 # What a shelf and a block have in common: the words' numbers in the block, their places on the shelf, their uses in
@@ -70,60 +68,60 @@ SCORE_SCHEMA = pa.schema(
 )
 
 
-class _Block:
-    """Documents as arrays of word numbers, and the words they stand for."""
-
-    def __init__(self, number: int) -> None:
-        self.number, self.tokens = number, 0
-        self.numbers: dict[bytes, int] = {END: 0}
-        self.docs: list[tuple] = []
-
-    def add(self, doc_id: int | None, text: str | None, learned: bool) -> None:
-        words = (text or "").encode().translate(LOWER).split()
-        words.append(END)
-        numbers = self.numbers
-        coded = np.fromiter([numbers.setdefault(w, len(numbers)) for w in words], np.int32, len(words))
-        self.docs.append((doc_id, learned, coded))
-        self.tokens += len(words)
-
-    def full(self) -> bool:
-        return self.tokens >= BLOCK_TOKENS or len(self.docs) >= BLOCK_DOCUMENTS
-
-    def _batch(self, **columns) -> pa.RecordBatch:
-        size = len(next(iter(columns.values())))
-        columns["block"] = np.full(size, self.number)
-        arrays = [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in BLOCK_FIELDS.items()]
-        return pa.RecordBatch.from_arrays(arrays, list(BLOCK_FIELDS))
-
-    def batches(self) -> Iterator[pa.RecordBatch]:
-        if not self.docs:
-            return
-        words = list(self.numbers)
-        learned = [coded for _, learned, coded in self.docs if learned]
-        uses = np.bincount(np.concatenate([*learned, np.empty(0, np.int32)]), minlength=len(words))
-        for start in range(0, len(self.docs), 1024):
-            ids, learned, coded = zip(*self.docs[start : start + 1024], strict=True)
-            yield self._batch(doc_id=ids, learned=learned, words=[c.tobytes() for c in coded], number=range(start, start + len(ids)))
-        numbers = np.arange(len(words), dtype=np.int32)
-        yield self._batch(word=words, number=numbers, uses=uses)
+def _rows(block: int, **columns) -> pa.RecordBatch:
+    size = len(next(iter(columns.values())))
+    columns["block"] = np.full(size, block)
+    arrays = [pa.array(columns[n], k) if n in columns else pa.nulls(size, k) for n, k in BLOCK_FIELDS.items()]
+    return pa.RecordBatch.from_arrays(arrays, list(BLOCK_FIELDS))
+
+
+def _encoded(block: int, parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block: its documents as word numbers, and the words they stand for."""
+    docs = pa.Table.from_batches(parts).combine_chunks()
+    texts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(docs["text"], "")))
+    words, owners = pc.list_flatten(texts), pc.list_parent_indices(texts)
+    real = pc.greater(pc.binary_length(words), 0)
+    words, owners = words.filter(real).combine_chunks(), owners.filter(real).to_numpy()
+    coded = words.dictionary_encode()
+    lengths = np.bincount(owners, minlength=len(docs))
+    tokens = np.insert(coded.indices.to_numpy() + np.int32(1), np.cumsum(lengths), 0)
+    lengths += 1
+    learned, ids = pc.fill_null(docs["learned"], False).to_numpy(), docs["doc_id"].to_pylist()
+    known = [END, *coded.dictionary.to_pylist()]
+    uses = np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(known))
+    texts = np.split(tokens, np.cumsum(lengths)[:-1])
+    for kind in (True, False):
+        chosen = np.flatnonzero(learned == kind).tolist()
+        for start in range(0, len(chosen), 1024):
+            some = chosen[start : start + 1024]
+            packed = pa.compress(np.concatenate([texts[i] for i in some]), "zstd", asbytes=True)
+            yield _rows(block, number=[start], learned=[kind], ids=[[ids[i] for i in some]], lengths=[lengths[some]], words=[packed])
+    yield _rows(block, word=known, number=np.arange(len(known)), uses=uses)
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """Two kinds of rows per block: documents ``(doc_id, learned, words, number)`` and words ``(word, number, uses)``."""
+    """Two kinds of rows per block: up to 1,024 documents ``(number, learned, ids, lengths, words)`` and a word ``(word, number, uses)``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block(TaskContext.get().partitionId() << 32)
+        block, parts, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for doc_id, text, learned in zip(batch[0].to_pylist(), batch[1], batch[2].to_pylist(), strict=True):
-                block.add(doc_id, text.as_py(), learned)
-                if block.full():
-                    yield from block.batches()
-                    block = _Block(block.number + 1)
-        yield from block.batches()
+            for start in range(0, len(batch), 256):
+                parts.append(batch.slice(start, 256))
+                size += pc.sum(pc.binary_length(parts[-1]["text"])).as_py() or 0
+                if size >= BLOCK_BYTES or len(parts) * 256 >= BLOCK_DOCUMENTS:
+                    yield from _encoded(block, parts)
+                    block, parts, size = block + 1, [], 0
+        if parts:
+            yield from _encoded(block, parts)
 
     return docs.select("doc_id", "text", "learned").mapInArrow(encode, BLOCK_SCHEMA)
 
 
+def word_numbers(words: bytes, lengths: list[int]) -> np.ndarray:
+    """The documents of one encoded row, one after the other."""
+    return np.frombuffer(pa.decompress(words, 4 * sum(lengths), "zstd"), np.int32)
+
+
 class HiddenMarkovModel:
     """States that follow each other and emit words; ``emits`` has the words of one block."""
 
@@ -149,27 +147,27 @@ class HiddenMarkovModel:
         ``likely`` has each state's share in a word's chance; a word's own factor cancels out.
         """
         steps, size = words.shape
-        seen = np.empty((steps, STATES, size))
+        seen = np.empty((steps, STATES, size), np.float32)
         for i in range(STATES):
-            seen[:, i] = np.take(likely[i], words)
-        onward = self.moves.T.copy()
-        held, scale = np.empty_like(seen), {}
-        now = np.repeat(self.usual[:, None], size, axis=1)
+            seen[:, i] = likely[i].take(words)
+        # Single precision holds one step's smallest chances, so every step is scaled.
+        back = self.moves.astype(np.float32)
+        onward = back.T.copy()
+        held, now = np.empty_like(seen), np.repeat(self.usual.astype(np.float32)[:, None], size, axis=1)
         for t in range(steps):
-            now = np.multiply(onward @ now if t else now, seen[t], out=held[t])
-            # Often enough that nothing gets too small, and at the end.
-            if t % 8 == 7 or t == steps - 1:
-                scale[t] = now.sum(axis=0)
-                now /= scale[t]
-        moves, later = np.zeros((STATES, STATES)), np.ones((STATES, size))
+            if t:
+                np.matmul(onward, held[t - 1], out=now)
+            np.multiply(now, seen[t], out=held[t])
+            scale = np.reciprocal(np.add.reduce(held[t], axis=0))
+            held[t] *= scale
+            seen[t] *= scale
+        moves, later = np.zeros((STATES, STATES)), np.ones((STATES, size), np.float32)
         for t in range(steps - 1, -1, -1):
             after = np.multiply(later, seen[t], out=seen[t])
-            if t in scale:
-                after /= scale[t]
             held[t] *= later
             if t:
                 moves += held[t - 1] @ after.T
-                later = self.moves @ after
+                np.matmul(back, after, out=later)
         return moves * self.moves, held
 
     def expected(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,13 +180,10 @@ class HiddenMarkovModel:
             if not part.size:
                 continue
             columns = np.ascontiguousarray(part.T, np.intp)
-            states = np.empty((STATES, *columns.shape), np.float32)
-            for i in range(0, len(part), 1024):
-                more, held = self._stretches(columns[:, i : i + 1024].copy(), likely)
-                moves += more
-                states[:, :, i : i + 1024] = held.transpose(1, 0, 2)
+            more, states = self._stretches(columns, likely)
+            moves += more
             for i in range(STATES):
-                emits[i] += np.bincount(columns.ravel(), states[i].ravel(), len(self.emits))
+                emits[i] += np.bincount(columns.ravel(), states[:, i].ravel(), len(self.emits))
         return moves, emits.T
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -268,6 +263,11 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return _sent(places, _shares(totals)[at], sums)
 
 
+def _numbers(texts: pa.Table) -> np.ndarray:
+    parts = map(word_numbers, texts["words"].to_pylist(), texts["lengths"].to_pylist())
+    return np.concatenate([np.empty(0, np.int32), *parts])
+
+
 def _known(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """A block's places, the words' numbers in their order, and by number the words' counts, in all and for each state."""
     places, sent = _rows_of(rows, "numbers", "shelf"), _rows_of(rows, "shares", "shelf")
@@ -283,7 +283,7 @@ def _expecting(model: HiddenMarkovModel):
     def expected(rows: pa.Table) -> pa.Table:
         places, numbers, _, by_state = _known(rows)
         texts = _rows_of(rows, "words", "number")
-        moves, emits = model.with_words(by_state).expected(_joined(texts, "words", np.int32))
+        moves, emits = model.with_words(by_state).expected(_numbers(texts))
         sums = np.concatenate([moves.ravel(), emits.sum(axis=0), emits[0], [0, 0]])
         return _sent(places, _shares(emits)[numbers], sums)
 
@@ -304,9 +304,9 @@ def place_words(words: DataFrame, shelves: int) -> DataFrame:
 def train_states(texts: DataFrame, placed: DataFrame, passes: int = PASSES) -> tuple[HiddenMarkovModel, DataFrame]:
     """Baum-Welch: every pass reads all learned documents whole.
 
-    ``texts`` has ``block, number, learned, words``.  Returns the model and the states' shares in the words' counts.
+    ``texts`` has the documents' rows of :func:`encode_documents`.  Returns the model and the states' shares in the words' counts.
     """
-    learned = texts.where("learned").select("block", "number", "learned", "words")
+    learned = texts.where("learned").select("block", "number", "learned", "lengths", "words")
     here, there = placed.select("shelf", "block", "numbers", "counts"), placed.select("shelf", "block", "numbers", "places", "uses")
     shares = placed.select("shelf", "block", "shares", "sums")
     sums = _added(shares)
@@ -338,18 +338,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
         words = encoded.where("word IS NOT NULL").select("block", "number", "word", "uses")
         placed = stored(place_words(words, max(1, words.where("number = 0").count())), "placed-words")
         tokens, kinds = (int(x) for x in _added(placed)[-2:])
-        texts = encoded.where("words IS NOT NULL").select("block", "number", "doc_id", "learned", "words")
+        texts = encoded.where("words IS NOT NULL").select("block", "number", "learned", "ids", "lengths", "words")
         model, shares = train_states(texts, placed)
 
         def score(rows: pa.Table) -> pa.Table:
             _, _, count, by_state = _known(rows)
             alone = np.log10((count + 1) / (tokens + kinds + 1))
             texts = rows.filter(rows["words"].is_valid())
-            coded = [np.frombuffer(w, np.int32) for w in texts["words"].to_pylist()]
+            lengths = pc.list_flatten(texts["lengths"]).to_numpy()
+            coded = np.split(_numbers(texts), np.cumsum(lengths)[:-1]) if len(lengths) else []
             columns = [
-                texts["doc_id"],
-                texts["learned"],
-                [len(c) for c in coded],
+                pc.list_flatten(texts["ids"]),
+                texts["learned"].take(pc.list_parent_indices(texts["ids"])),
+                lengths,
                 [np.count_nonzero(count[c]) for c in coded],
                 [tokens] * len(coded),
                 [alone[c].sum() for c in coded],

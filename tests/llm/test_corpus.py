@@ -184,7 +184,7 @@ def test_runs_of_odd_signs_have_the_library_s_ids():
 
 def test_language_model_counts_and_likelihood(docs):
     rows = {r.doc_id: r for r in language_model.score_texts(docs.withColumn("learned", F.col("doc_id") % 3 != 0)).collect()}
-    tokens = {i: [*(t or "").encode().translate(language_model.LOWER).split(), b""] for i, t in enumerate(TEXTS)}
+    tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in enumerate(TEXTS)}
     seen = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
     total = sum(seen.values())
     for i, words in tokens.items():
@@ -200,11 +200,11 @@ def test_training_adds_up_whole_texts_of_all_blocks(spark):
     encoded = language_model.encode_documents(docs).cache()
     placed = language_model.place_words(encoded.where("word IS NOT NULL").select("block", "number", "word", "uses"), 3).cache()
     texts = encoded.where("words IS NOT NULL")
-    word_of = {(r.block, r.number): bytes(r.word) for r in encoded.where("word IS NOT NULL").collect()}
+    word_of = {(r.block, r.number): r.word for r in encoded.where("word IS NOT NULL").collect()}
     order = {w: i for i, w in enumerate(sorted(set(word_of.values())))}
     blocks = defaultdict(list)
     for r in texts.where("learned").orderBy("block", "number").collect():
-        blocks[r.block] += [order[word_of[r.block, n]] for n in np.frombuffer(r.words, np.int32).tolist()]
+        blocks[r.block] += [order[word_of[r.block, n]] for n in language_model.word_numbers(r.words, r.lengths).tolist()]
     coded = [np.array(words) for words in blocks.values()]
 
     def trained(passes):
@@ -221,7 +221,7 @@ def test_training_adds_up_whole_texts_of_all_blocks(spark):
     for _ in range(2):
         parts = [model.with_words(emits).expected(text) for text in coded]
         moves, emits = (sum(x) for x in zip(*parts, strict=True))
-        model = language_model.HiddenMarkovModel(moves, emits.sum(axis=0), emits[order[b""]], kinds)
+        model = language_model.HiddenMarkovModel(moves, emits.sum(axis=0), emits[order[""]], kinds)
     got, got_emits = trained(2)
     assert np.allclose(got.moves, model.moves, atol=2e-3) and np.allclose(got_emits, emits, rtol=0.01, atol=0.05)
     assert got_emits.sum() == pytest.approx(sum(map(len, coded)))

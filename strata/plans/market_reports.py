@@ -2,8 +2,8 @@
 
 All reports start from *day rows*: one row per (ticker, trading day), see
 :func:`strata.plans.short_volume.day_rows`.  Aggregations are single
-``groupBy`` passes with map-side partial aggregation; per-ticker series use
-chunked windows so one long ticker history never sits in a single task.
+``groupBy`` passes with map-side partial aggregation; per-ticker series are
+plain windows, as a ticker has at most one row per trading day.
 """
 
 from __future__ import annotations
@@ -13,16 +13,11 @@ from pyspark.sql import functions as F
 
 from strata import session
 from strata.functions.measures import short_ratio
-from strata.operators import series
 from strata.operators.latest import rank_within
-from strata.operators.ordering import asc_last
 from strata.plans.short_volume import DAY, day_rows
 from strata.plans.sql_parts import DAY_ROWS_CTE, RATIO
 from strata.sources.tables import read_input
 
-# Rows of one ticker's series evaluated together; longer series are split.
-SERIES_CHUNK_ROWS = 250_000
-
 # The four reporting venues and their short-volume columns.
 VENUES = {
     "adf": "adf_short_volume",
@@ -99,28 +94,17 @@ SELECT day AS date, venue, v AS short_volume, {RATIO.format(s='v', t='t')} AS sh
 """
 
 
-def _positioned(spark: SparkSession, root: str) -> DataFrame:
-    return series.with_position(_day_rows(spark, root), ["ticker"], DAY, F.trunc(DAY, "month"))
-
-
-def rolling_short_ratio_20d(
-    spark: SparkSession, root: str, days: int = 20, chunk_rows: int = SERIES_CHUNK_ROWS
-) -> DataFrame:
+def rolling_short_ratio_20d(spark: SparkSession, root: str, days: int = 20) -> DataFrame:
     """Per ticker and reported day, the mean published short ratio over the
     ticker's last ``days`` reported days (its own days, not calendar days)."""
-    framed = series.chunked_with_halo(_positioned(spark, root), days, chunk_rows)
-    w = series.sliding_window(["ticker"], days)
-    out = framed.select(
+    w = Window.partitionBy("ticker").orderBy(DAY).rowsBetween(1 - days, 0)
+    return _day_rows(spark, root).select(
         "ticker",
         F.col(DAY).alias("date"),
         "short_volume_ratio",
         F.avg("short_volume_ratio").over(w).alias("rolling_mean"),
         F.count(F.lit(1)).over(w).cast("int").alias("window_rows"),
-        series.POS,
-        series.CHUNK,
-        series.HALO,
     )
-    return series.drop_halo(out)
 
 
 ROLLING_SHORT_RATIO_20D_SQL = f"""
@@ -133,29 +117,19 @@ WINDOW w AS (PARTITION BY ticker ORDER BY day ROWS BETWEEN 19 PRECEDING AND CURR
 """
 
 
-def short_ratio_day_over_day(
-    spark: SparkSession, root: str, chunk_rows: int = SERIES_CHUNK_ROWS
-) -> DataFrame:
+def short_ratio_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and reported day, the change of the published short ratio
     from the ticker's previous reported day."""
-    framed = series.chunked_with_halo(_positioned(spark, root), 2, chunk_rows)
-    w = series.previous_window(["ticker"])
-    out = (
-        framed.withColumn("prev_date", F.lag(DAY).over(w))
-        .withColumn("prev_ratio", F.lag("short_volume_ratio").over(w))
-        .select(
-            "ticker",
-            F.col(DAY).alias("date"),
-            "short_volume_ratio",
-            "prev_date",
-            "prev_ratio",
-            (F.col("short_volume_ratio") - F.col("prev_ratio")).alias("change"),
-            series.POS,
-            series.CHUNK,
-            series.HALO,
-        )
+    w = Window.partitionBy("ticker").orderBy(DAY)
+    previous = F.lag("short_volume_ratio").over(w)
+    return _day_rows(spark, root).select(
+        "ticker",
+        F.col(DAY).alias("date"),
+        "short_volume_ratio",
+        F.lag(DAY).over(w).alias("prev_date"),
+        previous.alias("prev_ratio"),
+        (F.col("short_volume_ratio") - previous).alias("change"),
     )
-    return series.drop_halo(out)
 
 
 SHORT_RATIO_DAY_OVER_DAY_SQL = f"""
@@ -354,5 +328,4 @@ __all__ = [
     "ticker_history_span",
     "top_shorted_tickers_per_date",
     "venue_share_by_date",
-    "asc_last",
 ]

@@ -32,6 +32,8 @@ STATES, PASSES = 6, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
 STRETCH = 64
 PART = 2**14 * STRETCH
+# The recursion takes so many stretches at once: few enough for a processor's cache.
+TILE = 2**12
 BLOCK_BYTES, BLOCK_DOCUMENTS = 2**26, 2**15
 # The end of a text is a token, and no word is empty.  It is number 0 in every block.
 END = ""
@@ -51,6 +53,9 @@ BLOCK_SCHEMA = "block bigint, number int, learned boolean, ids array<bigint>, le
 # What a shelf and a block have in common: the words' numbers in the block, their places on the shelf, their uses in
 # the block's learned texts and their counts in all of them.
 PLACE_SCHEMA = "shelf bigint, block bigint, numbers binary, places binary, uses binary, counts binary, shares binary, sums array<double>"
+# The same arrays as a pass sends them, compressed: numbers and counts to the blocks, places and uses to the shelves.
+PACKED = ["shelf", "block", "size", "here", "there"]
+PACKED_SCHEMA = "shelf bigint, block bigint, size int, here binary, there binary"
 # The states' shares in the counts of the same words.  One row of each block, or shelf, also carries what is added up over all:
 # moves between states, words and ends of texts in each state, tokens, and distinct words.
 SHARE_SCHEMA = "shelf bigint, block bigint, shares binary, sums array<double>"
@@ -75,6 +80,13 @@ def _rows(block: int, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, list(BLOCK_FIELDS))
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    """Where each number stands in ``order``."""
+    places = np.empty(len(order), np.intp)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def _encoded(block: int, parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block: its documents as word numbers, and the words they stand for."""
     docs = pa.Table.from_batches(parts).combine_chunks()
@@ -87,8 +99,11 @@ def _encoded(block: int, parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     tokens = np.insert(coded.indices.to_numpy() + np.int32(1), np.cumsum(lengths), 0)
     lengths += 1
     learned, ids = pc.fill_null(docs["learned"], False).to_numpy(), docs["doc_id"].to_pylist()
-    known = [END, *coded.dictionary.to_pylist()]
+    known = pa.concat_arrays([pa.array([END]), coded.dictionary.cast(pa.string())])
     uses = np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(known))
+    # Frequent words get neighbouring numbers, so that what is kept for them stays in a processor's cache.
+    order = np.append(0, np.argsort(-uses[1:], kind="stable") + 1)
+    tokens, uses, known = _inverse(order).astype(np.int32)[tokens], uses[order], known.take(pa.array(order))
     texts = np.split(tokens, np.cumsum(lengths)[:-1])
     for kind in (True, False):
         chosen = np.flatnonzero(learned == kind).tolist()
@@ -138,22 +153,25 @@ class HiddenMarkovModel:
     def with_words(self, counts: np.ndarray) -> HiddenMarkovModel:
         """The model for words with the expected ``counts[w, i]``; each word counts once more, in the states' usual shares."""
         model = copy(self)
-        model.emits = (counts / self.usual + 1) / self.all
+        model.emits = counts / self.usual
+        model.emits += 1
+        model.emits /= self.all
         return model
 
-    def _stretches(self, words: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Expected moves and each word's states, ``[step, state, stretch]``, over columns of words.
+    def _stretches(self, words: np.ndarray, likely: np.ndarray, states: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """Expected moves over columns of words; ``states[state, step, stretch]`` receives each word's states.
 
         ``likely`` has each state's share in a word's chance; a word's own factor cancels out.
+        ``room`` is overwritten.
         """
         steps, size = words.shape
-        seen = np.empty((steps, STATES, size), np.float32)
+        seen, held = room[:, : steps * STATES * size].reshape(2, steps, STATES, size)
         for i in range(STATES):
-            seen[:, i] = likely[i].take(words)
+            seen[:, i] = likely[i].take(words, out=states[i], mode="clip")
         # Single precision holds one step's smallest chances, so every step is scaled.
         back = self.moves.astype(np.float32)
         onward = back.T.copy()
-        held, now = np.empty_like(seen), np.repeat(self.usual.astype(np.float32)[:, None], size, axis=1)
+        now = np.repeat(self.usual.astype(np.float32)[:, None], size, axis=1)
         for t in range(steps):
             if t:
                 np.matmul(onward, held[t - 1], out=now)
@@ -164,26 +182,33 @@ class HiddenMarkovModel:
         moves, later = np.zeros((STATES, STATES)), np.ones((STATES, size), np.float32)
         for t in range(steps - 1, -1, -1):
             after = np.multiply(later, seen[t], out=seen[t])
-            held[t] *= later
+            np.multiply(held[t], later, out=states[:, t])
             if t:
                 moves += held[t - 1] @ after.T
                 np.matmul(back, after, out=later)
-        return moves * self.moves, held
+        return moves * self.moves
 
     def expected(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected ``moves[i, j]`` and ``emits[w, i]`` over a row of texts, by the forward-backward recursion on its stretches."""
         moves, emits = np.zeros((STATES, STATES)), np.zeros((STATES, len(self.emits)))
-        likely = (self.emits / self.emits.sum(axis=1, keepdims=True)).T.astype(np.float32)
+        likely = np.ascontiguousarray(self.emits.T / self.emits.sum(axis=1), np.float32)
         whole = len(words) // STRETCH * STRETCH
         parts = [words[i : min(i + PART, whole)].reshape(-1, STRETCH) for i in range(0, whole, PART)]
-        for part in [*parts, words[whole:].reshape(1, -1)]:
-            if not part.size:
-                continue
-            columns = np.ascontiguousarray(part.T, np.intp)
-            more, states = self._stretches(columns, likely)
-            moves += more
+        parts = [p for p in [*parts, words[whole:].reshape(1, -1)] if p.size]
+        # Fresh memory costs more than the work done in it, so all parts share these arrays.
+        most = max((p.size for p in parts), default=0)
+        all_numbers, all_states, weights = np.empty(most, np.intp), np.empty(STATES * most, np.float32), np.empty(most)
+        room = np.empty((2, STATES * min(most, TILE * STRETCH)), np.float32)
+        for part in parts:
+            numbers, states = all_numbers[: part.size], all_states[: STATES * part.size].reshape(STATES, -1)
+            for start in range(0, len(part), TILE):
+                columns = part[start : start + TILE].T
+                at = slice(start * len(columns), start * len(columns) + columns.size)
+                numbers[at].reshape(columns.shape)[...] = columns
+                moves += self._stretches(numbers[at].reshape(columns.shape), likely, states[:, at].reshape(STATES, *columns.shape), room)
             for i in range(STATES):
-                emits[i] += np.bincount(columns.ravel(), states[:, i].ravel(), len(self.emits))
+                weights[: part.size] = states[i]
+                np.add.at(emits[i], numbers, weights[: part.size])
         return moves, emits.T
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -192,10 +217,11 @@ class HiddenMarkovModel:
         order = np.argsort(-lengths, kind="stable")
         flat = np.concatenate([texts[i] for i in order])
         begins = np.concatenate([[0], np.cumsum(lengths[order])[:-1]])
+        emits = np.ascontiguousarray(self.emits)
         result, now = np.zeros(len(texts)), np.broadcast_to(self.start, (len(texts), STATES))
         going = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
         for t, left in enumerate(going.tolist()):
-            now = (now[:left] @ self.moves) * self.emits[flat[begins[:left] + t]]
+            now = (now[:left] @ self.moves) * emits[flat[begins[:left] + t]]
             total = now.sum(axis=1)
             result[:left] += np.log(total)
             now /= total[:, None]
@@ -209,23 +235,53 @@ def _joined(rows: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].to_pylist()), kind)
 
 
+# A table of words and states is worked through state by state, as long rows are faster than short ones.
 def _shares(counts: np.ndarray) -> np.ndarray:
-    return (counts / np.maximum(counts.sum(axis=1, keepdims=True), 1e-30)).astype(np.float16)
+    by_state = np.ascontiguousarray(counts.T)
+    by_state = by_state / np.maximum(by_state.sum(axis=0), 1e-30)
+    return np.ascontiguousarray(by_state.astype(np.float16).T)
 
 
 def _counts(shares: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Counts for each state that add up to ``totals``."""
-    shares = shares.astype(np.float64)
-    return shares * (totals / np.maximum(shares.sum(axis=1), 1e-30))[:, None]
+    by_state = np.ascontiguousarray(shares.T, np.float64)
+    by_state *= totals / np.maximum(by_state.sum(axis=0), 1e-30)
+    return by_state.T
 
 
 def _rows_of(rows: pa.Table, column: str, order: str) -> pa.Table:
     return rows.filter(rows[column].is_valid()).sort_by(order)
 
 
+def pack_places(placed: DataFrame) -> DataFrame:
+    """Rows of :data:`PLACE_SCHEMA` as rows for :data:`PACKED_SCHEMA`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, counts, places, uses = (batch[n].to_pylist() for n in ("numbers", "counts", "places", "uses"))
+            # Numbers rise, so their steps are small.
+            steps = [np.diff(np.frombuffer(x, np.int32), prepend=np.int32(0)).tobytes() for x in numbers]
+            here, there = ([pa.compress(a + b, "zstd", asbytes=True) for a, b in zip(*x, strict=True)] for x in ((steps, counts), (places, uses)))
+            columns = [batch["shelf"], batch["block"], pa.array([len(x) // 4 for x in numbers], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(here, pa.binary()), pa.array(there, pa.binary())], PACKED)
+
+    return placed.select("shelf", "block", "numbers", "counts", "places", "uses").mapInArrow(pack, PACKED_SCHEMA)
+
+
+def _unpacked(places: pa.Table, column: str, *kinds: type) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The first and the second arrays in the rows of a packed column."""
+    first, second = (np.dtype(k) for k in kinds)
+    parts = ([], [])
+    for packed, size in zip(places[column].to_pylist(), places["size"].to_pylist(), strict=True):
+        both = pa.decompress(packed, size * (first.itemsize + second.itemsize), "zstd")
+        parts[0].append(np.frombuffer(both, first, size))
+        parts[1].append(np.frombuffer(both, second, size, size * first.itemsize))
+    return parts
+
+
 def _sent(places: pa.Table, shares: np.ndarray, sums: np.ndarray) -> pa.Table:
     """Shares cut up as ``places`` lists them, as rows for :data:`SHARE_SCHEMA`."""
-    ends = np.cumsum([len(x) // 4 for x in places["numbers"].to_pylist()])[:-1]
+    ends = np.cumsum(places["size"].to_numpy())[:-1]
     parts = [x.tobytes() for x in np.split(shares, ends)]
     columns = {"shelf": places["shelf"], "block": places["block"], "shares": pa.array(parts, pa.binary())}
     return pa.table(columns | {"sums": pa.array([sums.tolist(), *[None] * (len(parts) - 1)], pa.list_(pa.float64()))})
@@ -249,18 +305,19 @@ def _place(words: pa.Table) -> pa.Table:
     columns = {name: pa.array([x.tobytes() for x in np.split(values, ends)], pa.binary()) for name, values in arrays.items()}
     firsts = np.concatenate([[0], ends])
     columns |= {"shelf": words["shelf"].take(firsts), "block": words["block"].take(firsts)}
-    sent = _sent(pa.table(columns), shares, sums)
+    sent = _sent(pa.table(columns | {"size": np.diff(np.append(firsts, len(words)))}), shares, sums)
     return pa.table(columns | {"shares": sent["shares"], "sums": sent["sums"]}).select([f.split()[0] for f in PLACE_SCHEMA.split(", ")])
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """One shelf's expected counts, summed over the blocks and sent back to each."""
-    places, sent = _rows_of(rows, "places", "block"), _rows_of(rows, "shares", "block")
-    at = _joined(places, "places", np.int32)
-    expected = _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), _joined(places, "uses", np.int32))
-    totals = np.stack([np.bincount(at, expected[:, i]) for i in range(STATES)], axis=1)
+    places, sent = _rows_of(rows, "there", "block"), _rows_of(rows, "shares", "block")
+    at, uses = (np.concatenate(x) for x in _unpacked(places, "there", np.int32, np.int32))
+    at = at.astype(np.intp)
+    expected = _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), uses)
+    totals = np.array([np.bincount(at, expected[:, i]) for i in range(STATES)]).T
     sums = sum((np.array(x) for x in sent["sums"].to_pylist() if x), np.zeros(SUMS))
-    return _sent(places, _shares(totals)[at], sums)
+    return _sent(places, _shares(totals).take(at, axis=0), sums)
 
 
 def _numbers(texts: pa.Table) -> np.ndarray:
@@ -270,11 +327,12 @@ def _numbers(texts: pa.Table) -> np.ndarray:
 
 def _known(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """A block's places, the words' numbers in their order, and by number the words' counts, in all and for each state."""
-    places, sent = _rows_of(rows, "numbers", "shelf"), _rows_of(rows, "shares", "shelf")
-    numbers, totals = _joined(places, "numbers", np.int32), _joined(places, "counts", np.int64)
-    counts, by_state = np.empty(len(numbers)), np.empty((len(numbers), STATES))
-    counts[numbers], by_state[numbers] = totals, _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), totals)
-    return places, numbers, counts, by_state
+    places, sent = _rows_of(rows, "here", "shelf"), _rows_of(rows, "shares", "shelf")
+    steps, totals = _unpacked(places, "here", np.int32, np.int64)
+    numbers = np.concatenate([np.cumsum(x, dtype=np.intp) for x in steps])
+    order = _inverse(numbers)
+    counts = np.concatenate(totals)[order].astype(np.float64)
+    return places, numbers, counts, _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES).take(order, axis=0), counts)
 
 
 def _expecting(model: HiddenMarkovModel):
@@ -285,7 +343,7 @@ def _expecting(model: HiddenMarkovModel):
         texts = _rows_of(rows, "words", "number")
         moves, emits = model.with_words(by_state).expected(_numbers(texts))
         sums = np.concatenate([moves.ravel(), emits.sum(axis=0), emits[0], [0, 0]])
-        return _sent(places, _shares(emits)[numbers], sums)
+        return _sent(places, _shares(emits).take(numbers, axis=0), sums)
 
     return expected
 
@@ -307,7 +365,8 @@ def train_states(texts: DataFrame, placed: DataFrame, passes: int = PASSES) -> t
     ``texts`` has the documents' rows of :func:`encode_documents`.  Returns the model and the states' shares in the words' counts.
     """
     learned = texts.where("learned").select("block", "number", "learned", "lengths", "words")
-    here, there = placed.select("shelf", "block", "numbers", "counts"), placed.select("shelf", "block", "numbers", "places", "uses")
+    packed = stored(pack_places(placed), "packed-places")
+    here, there = packed.select("shelf", "block", "size", "here"), packed.select("shelf", "block", "size", "there")
     shares = placed.select("shelf", "block", "shares", "sums")
     sums = _added(shares)
     kinds = int(sums[-1])
@@ -358,7 +417,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             ]
             return pa.table(dict(zip(SCORE_SCHEMA.names, columns, strict=True)), schema=SCORE_SCHEMA)
 
-        known = placed.select("shelf", "block", "numbers", "counts").unionByName(shares.drop("sums"), True)
+        known = pack_places(placed).select("shelf", "block", "size", "here").unionByName(shares.drop("sums"), True)
         return stored(texts.unionByName(known, True).groupBy("block").applyInArrow(score, from_arrow_schema(SCORE_SCHEMA)), "scores")
 
 

@@ -227,6 +227,38 @@ def test_training_adds_up_whole_texts_of_all_blocks(spark):
     assert got_emits.sum() == pytest.approx(sum(map(len, coded)))
 
 
+def test_packed_places_are_whole_and_small(spark):
+    # Made up for the test: many words that occur once.
+    rows = [(i, " ".join(f"w{i * j}" for j in range(3000)) + " the" * 500, i > 0) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, learned boolean").repartition(2, "doc_id")
+    words = language_model.encode_documents(docs).where("word IS NOT NULL").select("block", "number", "word", "uses")
+    placed = language_model.place_words(words, 2).cache()
+    packed = language_model.pack_places(placed).toArrow()
+    steps, counts = language_model._unpacked(packed, "here", np.int32, np.int64)
+    places, uses = language_model._unpacked(packed, "there", np.int32, np.int32)
+    raw = {(r.shelf, r.block): r for r in placed.collect()}
+    assert packed.num_rows == len(raw)
+    for i, row in enumerate(packed.to_pylist()):
+        want = raw[row["shelf"], row["block"]]
+        got = (np.cumsum(steps[i], dtype=np.int32), places[i], uses[i], counts[i])
+        assert [x.tobytes() for x in got] == [want.numbers, want.places, want.uses, want.counts]
+        assert 3 * (len(row["here"]) + len(row["there"])) < 20 * row["size"]
+
+
+def test_long_texts_are_added_up_in_tiles(monkeypatch):
+    random = np.random.default_rng(6)
+    counts = random.exponential(size=(50, language_model.STATES))
+    moves = random.exponential(size=(language_model.STATES, language_model.STATES))
+    model = language_model.HiddenMarkovModel(moves, counts.sum(axis=0), counts[0], 50).with_words(counts)
+    words = random.integers(0, 50, 64 * 23 + 17).astype(np.int32)
+    whole = model.expected(words)
+    monkeypatch.setattr(language_model, "TILE", 4)
+    monkeypatch.setattr(language_model, "PART", 10 * 64)
+    parts = model.expected(words)
+    assert all(np.allclose(a, b, rtol=1e-4) for a, b in zip(whole, parts, strict=True))
+    assert parts[1].sum() == pytest.approx(len(words))
+
+
 def test_expected_counts_sum_over_all_state_sequences():
     random = np.random.default_rng(5)
     states = range(language_model.STATES)

@@ -8,6 +8,7 @@ dealt to shelves by the words' hashes, about one shelf per block, so no task hol
 frequent word takes one place per block, not one per occurrence.  The words are compared once.  From then
 on blocks and shelves exchange arrays in a fixed order: Baum-Welch training sends each block's expected
 counts to the shelves, which add them up and send every block the sums of its own words.
+What doesn't change, the texts and the words' places, is dealt to blocks and shelves once; only counts travel in every pass.
 Counts of words are exact; between passes, a state's share in a word's count is kept in half precision.
 
 Each pass is stored in the shared folder, and the one before it is then removed.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from strata.llm.storage import LatestPass, short_lived_shuffles, stored, table
+from strata.llm.storage import LatestPass, bucketed, short_lived_shuffles, stored, table
 
 STATES, PASSES = 6, 16
 # Training reads texts as stretches of so many tokens; scoring reads them whole.
@@ -309,9 +310,9 @@ def _place(words: pa.Table) -> pa.Table:
     return pa.table(columns | {"shares": sent["shares"], "sums": sent["sums"]}).select([f.split()[0] for f in PLACE_SCHEMA.split(", ")])
 
 
-def _add_up(rows: pa.Table) -> pa.Table:
+def _add_up(places: pa.Table, sent: pa.Table) -> pa.Table:
     """One shelf's expected counts, summed over the blocks and sent back to each."""
-    places, sent = _rows_of(rows, "there", "block"), _rows_of(rows, "shares", "block")
+    places, sent = places.sort_by("block"), sent.sort_by("block")
     at, uses = (np.concatenate(x) for x in _unpacked(places, "there", np.int32, np.int32))
     at = at.astype(np.intp)
     expected = _counts(_joined(sent, "shares", np.float16).reshape(-1, STATES), uses)
@@ -325,9 +326,9 @@ def _numbers(texts: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int32), *parts])
 
 
-def _known(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _known(rows: pa.Table, sent: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """A block's places, the words' numbers in their order, and by number the words' counts, in all and for each state."""
-    places, sent = _rows_of(rows, "here", "shelf"), _rows_of(rows, "shares", "shelf")
+    places, sent = _rows_of(rows, "here", "shelf"), sent.sort_by("shelf")
     steps, totals = _unpacked(places, "here", np.int32, np.int64)
     numbers = np.concatenate([np.cumsum(x, dtype=np.intp) for x in steps])
     order = _inverse(numbers)
@@ -338,8 +339,8 @@ def _known(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray
 def _expecting(model: HiddenMarkovModel):
     """Expected counts of a block's learned texts, sent to the shelves."""
 
-    def expected(rows: pa.Table) -> pa.Table:
-        places, numbers, _, by_state = _known(rows)
+    def expected(rows: pa.Table, sent: pa.Table) -> pa.Table:
+        places, numbers, _, by_state = _known(rows, sent)
         texts = _rows_of(rows, "words", "number")
         moves, emits = model.with_words(by_state).expected(_numbers(texts))
         sums = np.concatenate([moves.ravel(), emits.sum(axis=0), emits[0], [0, 0]])
@@ -364,23 +365,28 @@ def train_states(texts: DataFrame, placed: DataFrame, passes: int = PASSES) -> t
 
     ``texts`` has the documents' rows of :func:`encode_documents`.  Returns the model and the states' shares in the words' counts.
     """
-    learned = texts.where("learned").select("block", "number", "learned", "lengths", "words")
+    learned = texts.where("learned").select("block", "number", "lengths", "words")
     packed = stored(pack_places(placed), "packed-places")
     here, there = packed.select("shelf", "block", "size", "here"), packed.select("shelf", "block", "size", "there")
     shares = placed.select("shelf", "block", "shares", "sums")
     sums = _added(shares)
     kinds = int(sums[-1])
     moves, latest = np.eye(STATES) * 20 + 1, LatestPass("expected-counts")
-    for done in range(passes + 1):
-        totals, ended = sums[STATES**2 : -2].reshape(2, STATES)
-        model = HiddenMarkovModel(moves, totals, ended, kinds)
-        if done == passes:
-            break
-        known = learned.unionByName(here, True).unionByName(shares.drop("sums"), True)
-        sent = known.groupBy("block").applyInArrow(_expecting(model), SHARE_SCHEMA)
-        shares = latest.stored(there.unionByName(sent, True).groupBy("shelf").applyInArrow(_add_up, SHARE_SCHEMA))
-        sums = _added(shares)
-        moves = sums[: STATES**2].reshape(STATES, STATES)
+    # Blocks fall into buckets by a hash; with spare ones, few tasks get several blocks.
+    buckets = max(1, 2 * packed.select("block").distinct().count())
+    with (
+        bucketed(learned.unionByName(here, True), "texts-by-block", "block", buckets) as blocks,
+        bucketed(there, "places-by-shelf", "shelf", buckets) as shelves,
+    ):
+        for done in range(passes + 1):
+            totals, ended = sums[STATES**2 : -2].reshape(2, STATES)
+            model = HiddenMarkovModel(moves, totals, ended, kinds)
+            if done == passes:
+                break
+            sent = blocks.groupBy("block").cogroup(shares.drop("sums").groupBy("block")).applyInArrow(_expecting(model), SHARE_SCHEMA)
+            shares = latest.stored(shelves.groupBy("shelf").cogroup(sent.groupBy("shelf")).applyInArrow(_add_up, SHARE_SCHEMA))
+            sums = _added(shares)
+            moves = sums[: STATES**2].reshape(STATES, STATES)
     return model, shares
 
 
@@ -400,8 +406,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         texts = encoded.where("words IS NOT NULL").select("block", "number", "learned", "ids", "lengths", "words")
         model, shares = train_states(texts, placed)
 
-        def score(rows: pa.Table) -> pa.Table:
-            _, _, count, by_state = _known(rows)
+        def score(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            _, _, count, by_state = _known(rows, sent)
             alone = np.log10((count + 1) / (tokens + kinds + 1))
             texts = rows.filter(rows["words"].is_valid())
             lengths = pc.list_flatten(texts["lengths"]).to_numpy()
@@ -417,8 +423,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             ]
             return pa.table(dict(zip(SCORE_SCHEMA.names, columns, strict=True)), schema=SCORE_SCHEMA)
 
-        known = pack_places(placed).select("shelf", "block", "size", "here").unionByName(shares.drop("sums"), True)
-        return stored(texts.unionByName(known, True).groupBy("block").applyInArrow(score, from_arrow_schema(SCORE_SCHEMA)), "scores")
+        known = texts.unionByName(pack_places(placed).select("shelf", "block", "size", "here"), True)
+        scores = known.groupBy("block").cogroup(shares.drop("sums").groupBy("block")).applyInArrow(score, from_arrow_schema(SCORE_SCHEMA))
+        return stored(scores, "scores")
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

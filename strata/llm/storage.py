@@ -27,6 +27,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def bucketed(df: DataFrame, purpose: str, key: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` stored in buckets by ``key``, for jobs that group the same rows by it again and again.
+
+    It is shuffled once, when it is written.  Only the catalog knows of buckets, so the table has
+    an entry there until this ends; its files stay, like those of :func:`stored`.
+    """
+    spark, path = df.sparkSession, fresh_work_dir(df.sparkSession, purpose)
+    name = path.rpartition("/")[2].replace("-", "_")
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).option("compression", "zstd")
+    try:
+        writer.saveAsTable(name, format="parquet", path=path)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class LatestPass:
     """Keeps the table of a repeated job's last pass only.
 

@@ -227,6 +227,35 @@ def test_training_adds_up_whole_texts_of_all_blocks(spark):
     assert got_emits.sum() == pytest.approx(sum(map(len, coded)))
 
 
+def test_training_shuffles_counts_but_neither_texts_nor_places(spark, monkeypatch):
+    plans, store = [], language_model.LatestPass.stored
+
+    def seen(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(self, df)
+
+    monkeypatch.setattr(language_model.LatestPass, "stored", seen)
+    docs = spark.createDataFrame([(i, sentence(i, 50), True) for i in range(20)], "doc_id bigint, text string, learned boolean")
+    encoded = language_model.encode_documents(docs).cache()
+    placed = language_model.place_words(encoded.where("word IS NOT NULL").select("block", "number", "word", "uses"), 2).cache()
+    language_model.train_states(encoded.where("words IS NOT NULL"), placed, 2)
+    assert len(plans) == 2
+    for plan in plans:
+        fixed = [line for line in plan.splitlines() if "FileScan" in line and ("words:binary" in line or "there:binary" in line)]
+        assert len(fixed) == 2 and all("Bucketed: true" in line for line in fixed)
+    # The first plan also holds that of the cached places.
+    assert plans[-1].count("Exchange") == 2
+    assert not [t for t in spark.catalog.listTables() if "_by_" in t.name]
+
+
+def test_language_model_scores_every_row_by_itself(spark):
+    # Made up for the test: ids that are null or come twice, and texts and marks that are missing.
+    rows = [(None, "a b", True), (1, "a b", True), (1, "a b", True), (1, "c", False), (2, None, None), (3, "", True), (None, None, True)]
+    scores = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, learned boolean").repartition(3)).collect()
+    want = [(i, bool(learned), len((text or "").split()) + 1, 1 if text == "c" else len((text or "").split()) + 1, 11) for i, text, learned in rows]
+    assert sorted(map(str, (tuple(r)[:5] for r in scores))) == sorted(map(str, want))
+
+
 def test_packed_places_are_whole_and_small(spark):
     # Made up for the test: many words that occur once.
     rows = [(i, " ".join(f"w{i * j}" for j in range(3000)) + " the" * 500, i > 0) for i in range(4)]

op4_embedding_near_dedup: only close vectors are compared by bucket code

Symptom: finding near-duplicate vectors took 4,349 CPU seconds a GB, three quarters of them in Python.
Evidence: comparing the vectors of each bucket took 71 of about 90 task seconds over 0.02 GB; all pairs of a bucket were checked against every earlier table, though few are close, and rows went through pandas as single arrays.
Fix: the cosine is tested first and only close pairs are looked up in earlier tables; buckets arrive as Arrow tables, with the codes of earlier tables only, and single-precision vectors are no longer widened for the shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 511 -> 243 s, shuffle 0.59 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 105 -> 71 MB; at 6 GB of input CPU 4566 -> 1334 s, shuffle 27.78 -> 17.42 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.18 GB, longest task 66 -> 36 s, peak JVM execution memory of a task 210 -> 134 MB; with hot keys, at 0.6 GB of input CPU 423 -> 354 s, shuffle 0.56 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,29 +53,36 @@ def _directions(size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     return random.standard_normal((size, count)), random.uniform(0, WIDTH, count)
 
 
-def _unit(vectors: pd.Series | list) -> np.ndarray:
-    rows = np.stack(vectors).astype(np.float64)
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    rows = vectors.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compare(rows: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _compare(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
     """For the rows of one bucket: links to other vectors, and the first row of each one's group."""
-    unit, copies = _unit(rows["vector"]), rows["copies"].to_numpy()
-    codes, place = np.stack(rows["codes"]), rows["place"].iloc[0]
-    part, across = rows["part"].to_numpy(), rows["across"].iloc[0]
+    unit, copies = _unit(_matrix(rows["vector"])), rows["copies"].to_numpy()
+    earlier = _matrix(rows["earlier"]).T
+    part, across = rows["part"].to_numpy(), pc.any(rows["off"]).as_py()
     links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for start in range(0, len(rows), 512):
-        some = slice(start, start + 512)
-        linked = unit[some] @ unit.T >= least
-        linked[np.arange(linked.shape[0]), np.arange(linked.shape[0]) + start] = False
+        linked = unit[start : start + 512] @ unit.T >= least
+        np.fill_diagonal(linked[:, start:], False)
         if across:
-            linked &= part[some][:, None] != part
-        for earlier in range(place):
-            linked &= codes[some, earlier][:, None] != codes[:, earlier]
-        links[some] = linked @ copies
+            linked &= part[start : start + 512, None] != part
         i, j = np.nonzero(linked)
-        label = join_labels(label, i + start, j)
+        i += start
+        # Few pairs are close, so only these are looked up in the tables before.
+        for codes in earlier:
+            new = codes[i] != codes[j]
+            i, j = i[new], j[new]
+        np.add.at(links, i, copies[j])
+        label = join_labels(label, i, j)
     return links, label
 
 
@@ -115,12 +123,15 @@ def link_vectors(
     largest = distinct.groupBy("kind").count().agg(F.max("count")).first()[0] or 1
     projections, tables = table_plan(largest, least_cosine, recall)
 
+    # Single precision stays as it is, as vectors are most of what is shuffled.
+    held = "float" if distinct.schema["vector"].dataType.elementType.typeName() == "float" else "double"
+
     def bucket_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = pd.Series([None] * len(batch), index=batch.index, dtype=object)
             for size, some in batch.groupby(batch["vector"].map(len)):
                 directions, shifts = _directions(size, projections * tables)
-                intervals = np.floor((_unit(some["vector"]) @ directions + shifts) / WIDTH).astype(np.int64)
+                intervals = np.floor((_unit(np.stack(some["vector"])) @ directions + shifts) / WIDTH).astype(np.int64)
                 mixed = np.zeros((len(some), tables), np.int64)
                 for i in range(projections):
                     mixed = mixed * 1_000_003 + intervals[:, i * tables : (i + 1) * tables]
@@ -128,10 +139,10 @@ def link_vectors(
             yield batch.assign(codes=codes)
 
     hashed = distinct.select("first_id", "copies", "vector", F.xxhash64("kind").alias("kind_key")).mapInPandas(
-        bucket_codes, "first_id bigint, copies bigint, vector array<double>, kind_key bigint, codes array<bigint>"
+        bucket_codes, f"first_id bigint, copies bigint, vector array<{held}>, kind_key bigint, codes array<bigint>"
     )
     hashed = stored(hashed, "vector-buckets")
-    meets = hashed.select("*", F.posexplode("codes").alias("place", "code"))
+    meets = hashed.select("*", F.posexplode("codes").alias("place", "code")).withColumn("earlier", F.slice("codes", 1, F.col("place"))).drop("codes")
     bucket = F.xxhash64("kind_key", "place", "code")
     sizes = stored(hashed.select("kind_key", F.posexplode("codes").alias("place", "code")).groupBy(bucket.alias("bucket")).count().where("count > 1"), "bucket-sizes")
     meets = meets.withColumn("bucket", bucket).join(sizes, "bucket")
@@ -142,20 +153,23 @@ def link_vectors(
     meeting = F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))
     total = sizes.agg(F.sum("count")).first()[0] or 1
     meets = meets.select(
-        "first_id", "copies", "vector", "codes", "place", "part", (F.col("part") != F.col("other")).alias("off"), meeting.alias("meeting")
+        "first_id", "copies", "vector", "earlier", "part", (F.col("part") != F.col("other")).alias("off"), meeting.alias("meeting")
     ).withColumn("task", F.pmod("meeting", F.lit(-(-total // GROUP_ROWS))))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, some in rows.groupby("meeting", sort=False):
-            if len(some) > 1:
-                some = some.assign(across=some["off"].any())
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("meeting")
+        ends = [*(np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1).tolist(), len(rows)]
+        found = [pa.schema([(name, pa.int64()) for name in ("first_id", "links", "peer")]).empty_table()]
+        for start, end in zip([0, *ends], ends, strict=False):
+            if end - start > 1:
+                some = rows.slice(start, end - start)
                 links, label = _compare(some, least_cosine)
-                ids = some["first_id"].to_numpy()
-                found.append(pd.DataFrame({"first_id": ids, "links": links, "peer": ids[label]})[links > 0])
-        return pd.concat(found) if found else pd.DataFrame({"first_id": [], "links": [], "peer": []})
+                if links.any():
+                    ids = some["first_id"]
+                    found.append(pa.table({"first_id": ids, "links": links, "peer": ids.take(label)}).filter(links > 0))
+        return pa.concat_tables(found)
 
-    found = stored(meets.groupBy("task").applyInPandas(compare, "first_id bigint, links bigint, peer bigint"), "vector-links")
+    found = stored(meets.groupBy("task").applyInArrow(compare, "first_id bigint, links bigint, peer bigint"), "vector-links")
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("first_id", "peer"))
     distinct = distinct.join(links, "first_id", "left").join(groups, F.col("first_id") == F.col("node"), "left").select(

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -116,6 +117,26 @@ def test_vectors_link_like_all_pairs(spark):
     assert all(got[i][0] <= want[i][0] for i in want)
 
 
+def test_crowded_buckets_count_each_pair_once(spark, monkeypatch):
+    # Made up for the test: one crowd of close vectors, one that comes twice under one id, and one without an id.
+    monkeypatch.setattr(embedding_dedup, "LARGEST_PART", 16)
+    random = np.random.default_rng(2)
+    base = random.standard_normal(16)
+    rows = [(i, (base + 0.01 * random.standard_normal(16)).tolist(), 1) for i in range(60)]
+    rows += [(7, rows[7][1], 1), (None, (-base).tolist(), 1), (61, (2 * base).tolist(), 2), (62, base[:8].tolist(), 1), (63, None, 1)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int").repartition(3)
+    want = [(i, 60, 0, i == 0) for i in [*range(60), 7]] + [(None, 0, None, False)] + [(i, 0, i, True) for i in (61, 62, 63)]
+    assert Counter(map(tuple, embedding_dedup.link_vectors(vectors).collect())) == Counter(want)
+
+
+def test_only_close_vectors_are_looked_up_in_earlier_tables():
+    unit = [[1.0, 0.0], [1.0, 0.01], [1.0, 0.02], [0.0, 1.0]]
+    # The first two have met before, the last one is far from all.
+    columns = {"vector": unit, "copies": [1, 2, 4, 8], "earlier": [[5, 1], [6, 1], [7, 2], [7, 1]], "part": [0] * 4, "off": [False] * 4}
+    links, label = embedding_dedup._compare(pa.table(columns), 0.93)
+    assert links.tolist() == [4, 4, 3, 0] and label.tolist() == [0, 0, 0, 3]
+
+
 def test_packing_covers_every_token_once(docs):
     import os
 

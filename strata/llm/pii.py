op2_pii: texts are searched for quick signs before whole patterns

Symptom: finding personal data took 312 CPU seconds a GB, though few texts hold any.
Evidence: nearly all of it was one scan with seven patterns. Timed alone, those for keys, spelled-out addresses, local phone numbers and IP addresses took most of it, as they try every word or number of every text.
Fix: each search first looks for a short sign that every span of its kind must hold, such as "(at)" or a digit beside a letter, and runs the whole pattern only on texts that have it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 532 -> 296 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3652 -> 1339 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 83 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 271 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -62,6 +62,8 @@ class Search:
     pattern: str
     # A string that every match holds, as a cheap test.
     holds: str
+    # A pattern that is found in every base span and candidate, and quicker to look for: it starts with a rare character.
+    sign: str
     # Whether matches that keep the kind's rule are base spans, and which others are candidates.
     base: bool
     candidate: str
@@ -69,13 +71,13 @@ class Search:
 
 NONE, ANY = r"(?!)", ""
 SEARCHES = (
-    Search("email", EMAIL, "@", True, NONE),
-    Search("ip", IP, ".", True, NONE),
-    Search("card", CARD, "", True, r"\A(?:[\x20-]?[0-9]){13,19}\z"),
-    Search("phone", PHONE, "+", True, NONE),
-    Search("phone", LOCAL_PHONE, "", False, ANY),
-    Search("email", SPELLED_EMAIL, "at", False, ANY),
-    Search("secret", CREDENTIAL, "", False, "[0-9][A-Za-z]|[A-Za-z][0-9]"),
+    Search("email", EMAIL, "@", ANY, True, NONE),
+    Search("ip", IP, ".", r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", True, NONE),
+    Search("card", CARD, "", r"[0-9](?:[\x20-]?[0-9]){12}", True, r"\A(?:[\x20-]?[0-9]){13,19}\z"),
+    Search("phone", PHONE, "+", ANY, True, NONE),
+    Search("phone", LOCAL_PHONE, "", r"[0-9]{3}[\x20.-][0-9]{4}", False, ANY),
+    Search("email", SPELLED_EMAIL, "at", r"[(\[]at[)\]]", False, ANY),
+    Search("secret", CREDENTIAL, "", "[0-9](?:(?=[A-Za-z])|(?<=[A-Za-z][0-9]))", False, "[0-9][A-Za-z]|[A-Za-z][0-9]"),
 )
 
 
@@ -145,8 +147,8 @@ def with_spans(docs: DataFrame, text_col: str, name: str) -> DataFrame:
     steps = docs
     parts = []
     for i, search in enumerate(SEARCHES):
-        # A cheap test first: most texts need no second pass for the places.
-        has = text.contains(search.holds) & text.rlike(search.pattern)
+        # Cheap tests first: most texts need no pass with the whole pattern, and fewer still one for the places.
+        has = text.contains(search.holds) & text.rlike(search.sign) & text.rlike(search.pattern)
         matches, between = _found(text, search.pattern)
         column = f"{name}_{i}"
         steps = steps.withColumn(column, F.when(has, F.struct(matches.alias("matches"), between.alias("between"))))

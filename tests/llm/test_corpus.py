@@ -3,6 +3,7 @@
 import itertools
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 from hashlib import sha256
 
 import numpy as np
@@ -179,6 +180,19 @@ def test_base_spans_and_redaction(docs):
     assert clean[0].text is None and clean[3].text == TEXTS[3]
 
 
+def test_quick_signs_miss_no_span(spark, monkeypatch):
+    # Made up for the test: addresses, numbers and keys of nobody, at the edge of what counts, and missing texts.
+    near = ["1.2.3.4", "1.2.3", "10..1.2.3", "4111 1111 1111 1", "4-1-1-1-1-1-1-1-1-1-1-1", "411111111111", "4111111111111", "4111 1111 1111 1111"]
+    near += ["988-555-2485", "(988)555.2485", "98-555-2485", "x.y(at)z.org", "x.y [at] z.org", "x at z.org", "a@b.c", "+1 988 555 2485"]
+    near += ["abcdefghijklmnop", "abcdefghijklmno1", "1bcdefghijklmnop", "1234567890123456", "abcdefghijklmn1", "é1234567890abcdef"]
+    texts = [None, "", *near, *(f"to{x}, {x}. {y}" for x in near for y in near)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    quick = {r.doc_id: r.found for r in pii.with_spans(docs, "text", "found").collect()}
+    monkeypatch.setattr(pii, "SEARCHES", [replace(s, holds="", sign=pii.ANY) for s in pii.SEARCHES])
+    assert quick == {r.doc_id: r.found for r in pii.with_spans(docs, "text", "found").collect()}
+    assert {s.kind for found in quick.values() for s in found} == set(pii.KINDS)
+
+
 def test_pieces_match_the_library_and_decode(docs):
     import os
 
